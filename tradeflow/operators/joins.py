@@ -1,0 +1,30 @@
+"""Join helpers that broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast explicitly.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast if it has at most ``max_rows`` rows.
+
+    The count is taken on ``small`` itself, which callers keep to derived summary
+    tables (one row per group, batch or partition).  Beyond the limit the frame is
+    returned unmarked, and Spark plans a shuffle join (or adaptive execution turns it
+    into a broadcast once it has measured the side).
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str] | tuple[str, ...]):
+    """Join condition equating ``cols`` of both sides, null equal to null."""
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
