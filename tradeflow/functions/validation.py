@@ -21,7 +21,7 @@ Field names match exactly and unknown fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.schema import KEY_FIELDS, PRICE_TYPE, STRING_FIELDS
@@ -55,76 +55,82 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def payload_document(value: Column) -> tuple[Column, Column]:
-    """Return ``(text, doc)``: the payload as text and as a VARIANT object.
-
-    ``doc`` is null unless the bytes are valid UTF-8 holding exactly one JSON object.
-    """
+def payload_document(value: Column) -> Column:
+    """The payload as a VARIANT object; null unless ``value``'s bytes are valid UTF-8
+    holding exactly one JSON object."""
     text = value.cast("string")
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
     is_object_text = trimmed.startswith("{") & trimmed.endswith("}")
-    doc = F.when(F.is_valid_utf8(text) & is_object_text, F.try_parse_json(text))
-    return text, doc
+    return F.when(F.is_valid_utf8(text) & is_object_text, F.try_parse_json(text))
 
 
-def parse_payload(value: Column) -> dict[str, Column]:
-    """Expressions for the parsed trade fields and the reject reason of ``value``.
+def parse_payload(records: DataFrame, value: str = "msg_value") -> DataFrame:
+    """``records`` plus the seven parsed trade fields and ``reject_reason``.
 
-    The returned mapping has the seven trade fields (null for rejected records) plus
-    ``reject_reason`` (null for valid records).  ``value`` is the binary record value.
+    Trade fields are null for rejected records and ``reject_reason`` is null for valid
+    ones.  The work is split into successive projections (document, field values,
+    field kinds, reason) so that each payload is parsed once per row: a single nested
+    expression would repeat the parse in every conditional branch.  The output has
+    one row per input row.
     """
-    _, doc = payload_document(value)
-    field = {name: F.variant_get(doc, f"$.{name}", "variant") for name in
-             ("stock", "trade_id", "price", "quantity", "trade_type", "trade_date", "trade_time")}
-    kind = {name: F.schema_of_variant(v) for name, v in field.items()}
-    text = {name: F.try_variant_get(field[name], "$", "string") for name in STRING_FIELDS}
-    price = F.try_variant_get(field["price"], "$", PRICE_TYPE.simpleString())
-    quantity = F.try_variant_get(field["quantity"], "$", "int")
-
-    not_json = doc.isNull()
-    bad_text = [_present(kind[n]) & (kind[n] != F.lit("STRING")) for n in STRING_FIELDS]
-    bad_price = _present(kind["price"]) & (~_is_number(kind["price"]) | price.isNull())
-    bad_quantity = _present(kind["quantity"]) & (
-        ~kind["quantity"].isin(*_INTEGER_KINDS) | quantity.isNull())
-    bad_type = bad_price | bad_quantity
-    for b in bad_text:
-        bad_type = bad_type | b
+    kept = [F.col(c) for c in records.columns]
+    names = ("stock", "trade_id", "price", "quantity", "trade_type", "trade_date", "trade_time")
+    # The document comes out of a one-row generator: filters on the reject reason
+    # then stop above it instead of being rewritten down to the raw bytes, which
+    # would repeat the JSON parse in every term of the filter.
+    docs = records.select(*kept, F.explode(F.array(payload_document(F.col(value)))).alias("_doc"))
+    values = docs.select(*kept, F.col("_doc").isNull().alias("_not_json"),
+                         *[F.variant_get("_doc", f"$.{n}", "variant").alias(f"_v_{n}") for n in names])
+    typed = values.select(
+        *kept, "_not_json",
+        *[F.schema_of_variant(f"_v_{n}").alias(f"_k_{n}") for n in names],
+        *[F.try_variant_get(f"_v_{n}", "$", "string").alias(f"_t_{n}") for n in STRING_FIELDS],
+        F.try_variant_get("_v_price", "$", PRICE_TYPE.simpleString()).alias("_price"),
+        F.try_variant_get("_v_quantity", "$", "int").alias("_quantity"))
+
+    kind = {n: F.col(f"_k_{n}") for n in names}
+    text = {n: F.col(f"_t_{n}") for n in STRING_FIELDS}
+    price, quantity = F.col("_price"), F.col("_quantity")
+    bad_type = _present(kind["price"]) & (~_is_number(kind["price"]) | price.isNull())
+    bad_type = bad_type | (_present(kind["quantity"])
+                           & (~kind["quantity"].isin(*_INTEGER_KINDS) | quantity.isNull()))
+    for n in STRING_FIELDS:
+        bad_type = bad_type | (_present(kind[n]) & (kind[n] != F.lit("STRING")))
     missing_key = F.lit(False)
     for n in KEY_FIELDS:
         missing_key = missing_key | text[n].isNull()
     bad_id = ~text["trade_id"].rlike(UUID_PATTERN)
     bad_date = strict_date(text["trade_date"]).isNull()
     bad_time = text["trade_time"].isNotNull() & ~text["trade_time"].rlike(TIME_PATTERN)
-
     reason = (
-        F.when(not_json, F.lit("not_json"))
+        F.when(F.col("_not_json"), F.lit("not_json"))
         .when(bad_type, F.lit("bad_type"))
         .when(missing_key, F.lit("missing_key"))
         .when(bad_id, F.lit("bad_id"))
         .when(bad_date, F.lit("bad_date"))
         .when(bad_time, F.lit("bad_time"))
     )
-    valid = reason.isNull()
-    out = {
-        "stock": F.when(valid, text["stock"]),
-        "trade_id": F.when(valid, text["trade_id"]),
-        "price": F.when(valid, price),
-        "quantity": F.when(valid, quantity),
-        "trade_type": F.when(valid, text["trade_type"]),
-        "trade_date": F.when(valid, text["trade_date"]),
-        "trade_time": F.when(valid, text["trade_time"]),
-        "reject_reason": reason,
-    }
-    return out
-
-
-def sent_trade_date(value: Column) -> Column:
-    """The payload's ``trade_date`` when it is a JSON string in a readable object.
+    judged = typed.select(*kept, *[text[n] for n in STRING_FIELDS], price, quantity,
+                          reason.alias("reject_reason"))
+    valid = F.col("reject_reason").isNull()
+    return judged.select(
+        *kept,
+        *[F.when(valid, F.col(c)).alias(n) for n, c in
+          (("stock", "_t_stock"), ("trade_id", "_t_trade_id"), ("price", "_price"),
+           ("quantity", "_quantity"), ("trade_type", "_t_trade_type"),
+           ("trade_date", "_t_trade_date"), ("trade_time", "_t_trade_time"))],
+        "reject_reason")
+
+
+def sent_trade_date(records: DataFrame, value: str = "msg_value") -> DataFrame:
+    """``records`` plus ``trade_date``: the payload's ``trade_date`` when it is a JSON
+    string in a readable object, else null.
 
     Applies no other validation: impossible, unpadded or day-first dates are returned
     as sent, and the rest of the payload may be invalid.
     """
-    _, doc = payload_document(value)
-    field = F.variant_get(doc, "$.trade_date", "variant")
-    return F.when(F.schema_of_variant(field) == F.lit("STRING"),
-                  F.try_variant_get(field, "$", "string"))
+    kept = [F.col(c) for c in records.columns]
+    field = records.select(*kept, F.variant_get(payload_document(F.col(value)), "$.trade_date",
+                                                "variant").alias("_v"))
+    return field.select(*kept, F.when(F.schema_of_variant("_v") == F.lit("STRING"),
+                                      F.try_variant_get("_v", "$", "string")).alias("trade_date"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.dates import normalize_date
 from tradeflow.functions.validation import parse_payload, sent_trade_date, strict_date
+from tradeflow.schema import TRADE_FIELDS
 
 PARSED_COLUMNS = ("msg_partition", "msg_offset", "broker_ts", "stock", "trade_id", "price",
                   "quantity", "trade_type", "trade_date", "trade_time", "reject_reason")
@@ -32,9 +33,11 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     an int; rejected records have null trade fields.  Columns named in ``keep`` (such
     as ``msg_value`` or ``batch_id``) are carried along.
     """
-    parsed = parse_payload(F.col("msg_value"))
-    return records.select("msg_partition", "msg_offset", "broker_ts", *keep,
-                          *[e.alias(n) for n, e in parsed.items()])
+    base = records.select("msg_partition", "msg_offset", "broker_ts", *keep,
+                          *([] if "msg_value" in keep else ["msg_value"]))
+    parsed = parse_payload(base)
+    return parsed.select("msg_partition", "msg_offset", "broker_ts", *keep, *TRADE_FIELDS,
+                         "reject_reason")
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
@@ -76,9 +79,9 @@ def stringify(valid: DataFrame) -> DataFrame:
 
 def dated_records(records: DataFrame) -> DataFrame:
     """Records whose payload holds a string ``trade_date``, taken before any date parsing."""
-    return (records.select("msg_partition", "msg_offset",
-                           sent_trade_date(F.col("msg_value")).alias("trade_date"))
-            .where(F.col("trade_date").isNotNull()))
+    dated = sent_trade_date(records.select("msg_partition", "msg_offset", "msg_value"))
+    return dated.select("msg_partition", "msg_offset", "trade_date").where(
+        F.col("trade_date").isNotNull())
 
 
 def normalize_dates(dated: DataFrame) -> DataFrame:
