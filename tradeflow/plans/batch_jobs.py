@@ -7,13 +7,15 @@ leaves each table as the stream job's sequential per-batch upserts would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.operators import batches, per_batch
 from tradeflow.plans import inputs
 from tradeflow.session import run_folder
 from tradeflow.sources import tables
-from tradeflow.streaming.tables import TradeTables, write_batch_results
+from tradeflow.streaming.tables import BATCH_TABLES, TradeTables, write_batch_results
 
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,48 +51,57 @@ def running_side_average_by_batch(spark: SparkSession, data_dir: str) -> DataFra
     return per_batch.running_side_average(totals, batch_ids)
 
 
-def replay_batches(spark: SparkSession, data_dir: str, preview: int = 0) -> TradeTables:
-    """Apply every logged batch to a fresh set of stored tables and return them."""
+def replay_batches(spark: SparkSession, data_dir: str, preview: int = 0,
+                   outputs: Sequence[str] = BATCH_TABLES) -> TradeTables:
+    """Apply every logged batch to a fresh set of stored tables and return them.
+
+    All batches are parsed once (persisted) and each table in ``outputs`` gets one
+    write holding every batch's rows; reads resolve the newest batch per key, which is
+    the table that applying the batches one after another would leave.
+    """
     store = TradeTables(run_folder(spark, "batch-tables"))
-    store.load_ledger(tables.stored_trades(spark, data_dir))
-    parsed = batches.assign_batches(inputs.parsed(spark, data_dir, keep=("msg_value",)),
-                                    inputs.ranges(spark, data_dir))
-    write_batch_results(store, parsed, preview)
+    if "ledger" in outputs:
+        store.load_ledger(tables.stored_trades(spark, data_dir))
+    parsed = batches.assign_batches(
+        inputs.parsed(spark, data_dir, keep=("msg_value",) if "quarantine" in outputs else ()),
+        inputs.ranges(spark, data_dir)).persist()
+    try:
+        write_batch_results(store, parsed, preview, outputs)
+    finally:
+        parsed.unpersist()
     return store
 
 
-def _replayed(spark: SparkSession, data_dir: str, preview: int = 0) -> TradeTables:
-    return replay_batches(spark, data_dir, preview)
-
-
 def batch_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pivot table after the last batch."""
-    return _replayed(spark, data_dir).pivot.read(spark, ["stock", "avg_price_buy", "avg_price_sell"])
+    store = replay_batches(spark, data_dir, outputs=("pivot",))
+    return store.pivot.read(spark, ["stock", "avg_price_buy", "avg_price_sell"])
 
 
 def batch_daily_average_table(spark: SparkSession, data_dir: str, preview: int = 20) -> DataFrame:
     """The stored daily table after the last batch (each batch's rows previewed first)."""
-    return _replayed(spark, data_dir, preview).daily.read(spark, ["trade_date", "trade_type", "avg_price"])
+    store = replay_batches(spark, data_dir, preview, outputs=("daily",))
+    return store.daily.read(spark, ["trade_date", "trade_type", "avg_price"])
 
 
 RANK_TABLE_COLUMNS = ("trade_type", "rank", "stock", "trade_id", "price", "quantity", "trade_date",
                       "trade_time")
+PIVOT_TABLE_COLUMNS = ("stock", "avg_price_buy", "avg_price_sell")
+OVERALL_TABLE_COLUMNS = ("trade_type", "trade_date", "stock", "trade_id", "price", "quantity",
+                         "trade_time", "avg_price_overall")
 
 
 def batch_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rank table after the last batch."""
-    return _replayed(spark, data_dir).ranked.read(spark, RANK_TABLE_COLUMNS)
+    return replay_batches(spark, data_dir, outputs=("ranked",)).ranked.read(spark, RANK_TABLE_COLUMNS)
 
 
 def batch_overall_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored overall-average table after the last batch."""
-    return _replayed(spark, data_dir).overall.read(
-        spark, ["trade_type", "trade_date", "stock", "trade_id", "price", "quantity", "trade_time",
-                "avg_price_overall"])
+    store = replay_batches(spark, data_dir, outputs=("overall",))
+    return store.overall.read(spark, OVERALL_TABLE_COLUMNS)
 
 
 def ranked_in_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rank table ordered by side, then rank."""
     return batch_rank_table(spark, data_dir).orderBy("trade_type", "rank")
-
-

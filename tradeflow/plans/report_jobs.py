@@ -40,7 +40,7 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored tables are built once and the ledger is persisted once; each dataset
     is written as Parquet under a fresh report folder.
     """
-    store = batch_jobs.replay_batches(spark, data_dir)
+    store = batch_jobs.replay_batches(spark, data_dir, outputs=("pivot", "ranked", "overall"))
     ledger = inputs.the_ledger(spark, data_dir).persist()
     pivot = store.pivot.read(spark, ["stock", "avg_price_buy", "avg_price_sell"])
     ranked = store.ranked.read(spark, RANK_TABLE_COLUMNS)

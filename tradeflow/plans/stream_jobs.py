@@ -110,7 +110,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stored tables first receive the committed batches (the stopped run); the
     restart then re-runs the uncommitted batch with its logged offsets and reads the
-    remaining records as the next batch.
+    remaining records as the next batch, both applied in one write per table.
     """
     log = tables.offset_log(spark, data_dir)
     raw = tables.trade_messages(spark, data_dir)
@@ -119,11 +119,18 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = batches.assign_batches(inputs.parsed(spark, data_dir, keep=("msg_value",)),
                                       inputs.ranges(spark, data_dir))
     committed_ids = log.where(F.col("committed")).select("batch_id").distinct()
-    write_batch_results(store, assigned.join(committed_ids, "batch_id"))
-    redo = records.parse_records(resume.redo_batch(raw, log), keep=("msg_value", "batch_id"))
-    write_batch_results(store, redo)
-    rest = records.parse_records(resume.pending_after(raw, log), keep=("msg_value", "batch_id"))
-    write_batch_results(store, rest)
+    stopped_run = assigned.join(committed_ids, "batch_id").persist()
+    try:
+        write_batch_results(store, stopped_run)
+    finally:
+        stopped_run.unpersist()
+    restart = records.parse_records(
+        resume.redo_batch(raw, log).unionByName(resume.pending_after(raw, log)),
+        keep=("msg_value", "batch_id")).persist()
+    try:
+        write_batch_results(store, restart)
+    finally:
+        restart.unpersist()
     return resume.resume_plan(log, raw)
 
 
@@ -136,7 +143,7 @@ def replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = batches.assign_batches(inputs.parsed(spark, data_dir, keep=("msg_value",)),
                                       inputs.ranges(spark, data_dir))
     earlier = assigned.join(log.where(F.col("committed")).select("batch_id").distinct(), "batch_id")
-    write_batch_results(store, earlier)
+    write_batch_results(store, earlier, outputs=("quarantine", "ledger"))
     q = jobs.start_pipeline(_topic(spark, data_dir), store, os.path.join(root, "_checkpoint-replay"),
                             outputs="ledger", available_now=True)
     q.awaitTermination()

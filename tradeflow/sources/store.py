@@ -3,10 +3,14 @@
 A keyed table keeps one current row per key, like a primary-key table that every
 write upserts into.  It is stored as
 
-* ``batches/batch_id=<b>/``  rows appended by the write of batch ``b``;
-* ``bases/<token>/``         a snapshot of resolved rows (initial load or compaction);
-* ``pointer/``               one row per snapshot: which base is current and the last
-                             batch it includes.
+* ``segments/<token>/``  rows appended by one write, each tagged with its ``batch_id``
+                         (one micro-batch, or many batches of a replay at once);
+* ``bases/<token>/``     a snapshot of resolved rows (initial load or compaction);
+* ``pointer/``           one row per snapshot: which base is current and the last
+                         batch it includes.
+
+A write is one folder however many batches it holds, so replaying thousands of
+batches does not produce thousands of small partition folders.
 
 A read takes the current base plus every later batch and keeps, per key, the row
 with the greatest ``order`` tuple.  Writes only ever add files: a retried or replayed
@@ -31,6 +35,11 @@ from pyspark.sql import types as T
 from tradeflow.operators.ledger import latest_by_key
 
 
+def _token() -> str:
+    """A new folder name that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class KeyedTable:
     """A keyed table at ``path`` resolved by ``key`` and version ``order``.
 
@@ -45,8 +54,8 @@ class KeyedTable:
         self.schema = schema
 
     @property
-    def batches_path(self) -> str:
-        return os.path.join(self.path, "batches")
+    def segments_path(self) -> str:
+        return os.path.join(self.path, "segments")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Upsert the rows of one batch."""
@@ -55,12 +64,12 @@ class KeyedTable:
     def write_batches(self, df: DataFrame) -> None:
         """Upsert rows of many batches at once; ``df`` carries ``batch_id``."""
         (df.withColumn("batch_id", F.col("batch_id").cast("long"))
-         .write.mode("append").partitionBy("batch_id").parquet(self.batches_path))
+         .write.mode("errorifexists").parquet(os.path.join(self.segments_path, _token())))
 
     def write_base(self, df: DataFrame, through: int = -1) -> None:
         """Make ``df`` the current snapshot, holding every batch up to ``through``."""
         spark = df.sparkSession
-        token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        token = _token()
         if "batch_id" not in df.columns:
             df = df.withColumn("batch_id", F.lit(through).cast("long"))
         df.write.mode("errorifexists").parquet(os.path.join(self.path, "bases", token))
@@ -88,7 +97,7 @@ class KeyedTable:
         if token is not None:
             parts.append(spark.read.parquet(os.path.join(self.path, "bases", token))
                          .withColumn("batch_id", F.col("batch_id").cast("long")))
-        batches = self._read_or_none(spark, self.batches_path)
+        batches = self._read_or_none(spark, os.path.join(self.segments_path, "*"))
         if batches is not None:
             batches = batches.withColumn("batch_id", F.col("batch_id").cast("long"))
             batches = batches.where(F.col("batch_id") > F.lit(through))
@@ -113,7 +122,7 @@ class KeyedTable:
         return latest_by_key(versions, self.key, self.order, cols)
 
     def last_batch(self, spark: SparkSession) -> int:
-        batches = self._read_or_none(spark, self.batches_path)
+        batches = self._read_or_none(spark, os.path.join(self.segments_path, "*"))
         if batches is None:
             return self.current_base(spark)[1]
         top = batches.agg(F.max(F.col("batch_id").cast("long"))).collect()[0][0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,29 +36,41 @@ class TradeTables:
         return self.ledger.read(spark, LEDGER_COLUMNS)
 
 
-def write_batch_results(tables: TradeTables, parsed: DataFrame, preview: int = 0) -> None:
-    """Apply parsed records carrying ``batch_id`` to every per-batch table.
+# The per-batch tables that ``write_batch_results`` can keep.
+BATCH_TABLES = ("quarantine", "ledger", "pivot", "daily", "ranked", "overall")
+
+
+def write_batch_results(tables: TradeTables, parsed: DataFrame, preview: int = 0,
+                        outputs: Sequence[str] = BATCH_TABLES) -> None:
+    """Apply parsed records carrying ``batch_id`` to the per-batch tables in ``outputs``.
 
     ``parsed`` may hold one batch (inside ``foreachBatch``) or many (a replay); each
-    write appends rows tagged with their batch, so a retried batch changes nothing.
+    table gets one write whose rows are tagged with their batch, so a retried batch
+    changes nothing.  ``preview`` rows of the daily result are printed before it is
+    written.
     """
-    rejects = records.rejected_records(parsed).select(
-        "batch_id", "msg_partition", "msg_offset", "broker_ts", "msg_value", "reject_reason")
-    tables.quarantine.write_batches(rejects)
+    if "quarantine" in outputs:
+        tables.quarantine.write_batches(records.rejected_records(parsed).select(
+            "batch_id", "msg_partition", "msg_offset", "broker_ts", "msg_value", "reject_reason"))
     conformed = records.conform(records.valid_records(parsed),
                                 keep=("batch_id", "msg_partition", "msg_offset", "broker_ts"))
-    tables.ledger.write_batches(ledger_ops.record_versions(conformed, extra=("batch_id",)))
-    tables.pivot.write_batches(per_batch.pivot_by_stock(conformed))
-    daily = per_batch.daily_average(conformed)
-    if preview:
-        daily.orderBy("batch_id", "trade_date", "trade_type").show(preview, truncate=False)
-    tables.daily.write_batches(daily)
-    ranked = per_batch.ranked_by_price(conformed)
-    tables.ranked.write_batches(ranked.select(
-        "batch_id", "trade_type", "rank", "stock", "trade_id", F.col("price").cast("double").alias("price"),
-        "quantity", "trade_date", "trade_time"))
-    overall = per_batch.with_batch_average(conformed)
-    tables.overall.write_batches(overall.select(
-        "batch_id", "trade_type", "trade_date", "stock", "trade_id",
-        F.col("price").cast("double").alias("price"), "quantity", "trade_time",
-        "avg_price_overall", *[c for c in ARRIVAL_ORDER]))
+    if "ledger" in outputs:
+        tables.ledger.write_batches(ledger_ops.record_versions(conformed, extra=("batch_id",)))
+    if "pivot" in outputs:
+        tables.pivot.write_batches(per_batch.pivot_by_stock(conformed))
+    if "daily" in outputs:
+        daily = per_batch.daily_average(conformed)
+        if preview:
+            daily.orderBy("batch_id", "trade_date", "trade_type").show(preview, truncate=False)
+        tables.daily.write_batches(daily)
+    if "ranked" in outputs:
+        ranked = per_batch.ranked_by_price(conformed)
+        tables.ranked.write_batches(ranked.select(
+            "batch_id", "trade_type", "rank", "stock", "trade_id",
+            F.col("price").cast("double").alias("price"), "quantity", "trade_date", "trade_time"))
+    if "overall" in outputs:
+        overall = per_batch.with_batch_average(conformed)
+        tables.overall.write_batches(overall.select(
+            "batch_id", "trade_type", "trade_date", "stock", "trade_id",
+            F.col("price").cast("double").alias("price"), "quantity", "trade_time",
+            "avg_price_overall", *ARRIVAL_ORDER))
