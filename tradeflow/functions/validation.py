@@ -113,13 +113,15 @@ def parse_payload(records: DataFrame, value: str = "msg_value") -> DataFrame:
     judged = typed.select(*kept, *[text[n] for n in STRING_FIELDS], price, quantity,
                           reason.alias("reject_reason"))
     valid = F.col("reject_reason").isNull()
-    return judged.select(
-        *kept,
-        *[F.when(valid, F.col(c)).alias(n) for n, c in
-          (("stock", "_t_stock"), ("trade_id", "_t_trade_id"), ("price", "_price"),
-           ("quantity", "_quantity"), ("trade_type", "_t_trade_type"),
-           ("trade_date", "_t_trade_date"), ("trade_time", "_t_trade_time"))],
-        "reject_reason")
+    fields = [F.when(valid, F.col(c)).alias(n) for n, c in
+              (("stock", "_t_stock"), ("trade_id", "_t_trade_id"), ("price", "_price"),
+               ("quantity", "_quantity"), ("trade_type", "_t_trade_type"),
+               ("trade_date", "_t_trade_date"), ("trade_time", "_t_trade_time"))]
+    # The result also leaves through a one-row generator, so that later filters on the
+    # parsed fields are not rewritten into the projections above (the optimizer would
+    # otherwise derive constraints for every alias of every term, which grows
+    # exponentially with the number of checks).
+    return judged.select(*kept, F.inline(F.array(F.struct(*fields, "reject_reason"))))
 
 
 def sent_trade_date(records: DataFrame, value: str = "msg_value") -> DataFrame:
