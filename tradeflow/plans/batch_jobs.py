@@ -105,3 +105,106 @@ def batch_overall_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_in_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rank table ordered by side, then rank."""
     return batch_rank_table(spark, data_dir).orderBy("trade_type", "rank")
+
+
+# Reference SQL (DuckDB) for the jobs above: the shared trade inputs prefix followed by
+# each job's own query.  The per-batch results, then the stored tables as the newest
+# batch per key leaves them.
+
+PER_BATCH_TABLES_SQL = inputs.TRADE_INPUTS_SQL + """
+, pivot_rows AS (
+    SELECT batch_id, stock,
+           CAST(sum(price) FILTER (WHERE trade_type = 'buy') AS DOUBLE)
+             / nullif(count(price) FILTER (WHERE trade_type = 'buy'), 0) AS avg_price_buy,
+           CAST(sum(price) FILTER (WHERE trade_type = 'sell') AS DOUBLE)
+             / nullif(count(price) FILTER (WHERE trade_type = 'sell'), 0) AS avg_price_sell
+    FROM in_batches GROUP BY batch_id, stock
+), daily_rows AS (
+    SELECT batch_id, strftime(trade_date, '%Y-%m-%d') AS trade_date, trade_type,
+           CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+    FROM in_batches GROUP BY 1, 2, 3
+), ranked_rows AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY batch_id, trade_type
+                                      ORDER BY price ASC NULLS FIRST, broker_ts, msg_partition,
+                                               msg_offset) AS INTEGER) AS rank
+    FROM in_batches
+), overall_rows AS (
+    SELECT b.*, a.avg_price_overall FROM in_batches b JOIN (
+        SELECT batch_id, CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price_overall
+        FROM in_batches GROUP BY batch_id) a USING (batch_id)
+), pivot_table AS (
+    SELECT stock, avg_price_buy, avg_price_sell FROM (
+        SELECT *, row_number() OVER (PARTITION BY stock ORDER BY batch_id DESC) AS rn FROM pivot_rows)
+    WHERE rn = 1
+), daily_table AS (
+    SELECT trade_date, trade_type, avg_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY trade_date, trade_type ORDER BY batch_id DESC) AS rn
+        FROM daily_rows)
+    WHERE rn = 1
+), rank_table AS (
+    SELECT trade_type, rank, stock, trade_id, CAST(price AS DOUBLE) AS price, quantity, trade_date,
+           trade_time FROM (
+        SELECT *, row_number() OVER (PARTITION BY trade_type, rank ORDER BY batch_id DESC) AS rn
+        FROM ranked_rows)
+    WHERE rn = 1
+), overall_table AS (
+    SELECT trade_type, trade_date, stock, trade_id, CAST(price AS DOUBLE) AS price, quantity, trade_time,
+           avg_price_overall FROM (
+        SELECT *, row_number() OVER (PARTITION BY trade_type, trade_date
+                                     ORDER BY batch_id DESC, broker_ts DESC, msg_partition DESC,
+                                              msg_offset DESC) AS rn
+        FROM overall_rows)
+    WHERE rn = 1
+)
+"""
+
+BATCH_MANIFEST_SQL = inputs.TRADE_INPUTS_SQL + """
+, counted AS (
+    SELECT r.batch_id, r.msg_partition, count(*) AS records,
+           count(*) FILTER (WHERE c.reject_reason IS NULL) AS valid_records
+    FROM checked c JOIN batch_ranges r
+      ON c.msg_partition = r.msg_partition AND c.msg_offset >= r.start_offset AND c.msg_offset < r.end_offset
+    GROUP BY 1, 2
+)
+SELECT r.batch_id, r.msg_partition, r.start_offset, r.end_offset, coalesce(c.records, 0) AS records,
+       coalesce(c.valid_records, 0) AS valid_records, r.committed
+FROM batch_ranges r LEFT JOIN counted c USING (batch_id, msg_partition)
+"""
+
+PIVOT_BY_STOCK_PER_BATCH_SQL = PER_BATCH_TABLES_SQL + "SELECT * FROM pivot_rows"
+
+AVG_BY_DATE_SIDE_PER_BATCH_SQL = PER_BATCH_TABLES_SQL + "SELECT * FROM daily_rows"
+
+RANK_BY_PRICE_PER_BATCH_SQL = PER_BATCH_TABLES_SQL + """
+SELECT msg_partition, msg_offset, batch_id, trade_type, rank, stock, trade_id, price, quantity,
+       trade_date, trade_time
+FROM ranked_rows
+"""
+
+OVERALL_AVG_PER_BATCH_SQL = PER_BATCH_TABLES_SQL + """
+SELECT msg_partition, msg_offset, batch_id, trade_type, trade_date, avg_price_overall FROM overall_rows
+"""
+
+RUNNING_SIDE_AVERAGE_BY_BATCH_SQL = PER_BATCH_TABLES_SQL + """
+, ids AS (SELECT DISTINCT batch_id FROM batch_ranges)
+, totals AS (
+    SELECT batch_id, trade_type, sum(price) AS price_sum, count(price) AS priced, count(*) AS trades
+    FROM in_batches GROUP BY 1, 2
+), firsts AS (SELECT trade_type, min(batch_id) AS first_batch FROM totals GROUP BY 1)
+SELECT i.batch_id, f.trade_type,
+       CAST((SELECT sum(t.trades) FROM totals t
+             WHERE t.trade_type = f.trade_type AND t.batch_id <= i.batch_id) AS BIGINT) AS trades,
+       (SELECT CAST(sum(t.price_sum) AS DOUBLE) / nullif(sum(t.priced), 0) FROM totals t
+        WHERE t.trade_type = f.trade_type AND t.batch_id <= i.batch_id) AS avg_price
+FROM ids i JOIN firsts f ON i.batch_id >= f.first_batch
+"""
+
+BATCH_PIVOT_TABLE_SQL = PER_BATCH_TABLES_SQL + "SELECT * FROM pivot_table"
+
+BATCH_DAILY_AVERAGE_TABLE_SQL = PER_BATCH_TABLES_SQL + "SELECT * FROM daily_table"
+
+BATCH_RANK_TABLE_SQL = PER_BATCH_TABLES_SQL + "SELECT * FROM rank_table"
+
+BATCH_OVERALL_TABLE_SQL = PER_BATCH_TABLES_SQL + "SELECT * FROM overall_table"
+
+RANKED_IN_KEY_ORDER_SQL = PER_BATCH_TABLES_SQL + "SELECT * FROM rank_table ORDER BY trade_type, rank"

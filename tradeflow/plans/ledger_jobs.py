@@ -151,3 +151,216 @@ def distinct_trades_by_date_approx(spark: SparkSession, data_dir: str) -> DataFr
     return quality.distinct_trades_by_date(inputs.conformed(spark, data_dir))
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above: the shared trade inputs prefix followed by
+# each job's own query.  ``mean`` below is the exact decimal sum over the count.
+
+LEDGER_COMPACTION_SQL = inputs.TRADE_INPUTS_SQL + "SELECT * FROM ledger"
+
+AVG_BY_SIDE_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT trade_type, CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM ledger GROUP BY trade_type
+"""
+
+PIVOT_BY_STOCK_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT stock,
+       CAST(sum(price) FILTER (WHERE trade_type = 'buy') AS DOUBLE)
+         / nullif(count(price) FILTER (WHERE trade_type = 'buy'), 0) AS avg_price_buy,
+       CAST(sum(price) FILTER (WHERE trade_type = 'sell') AS DOUBLE)
+         / nullif(count(price) FILTER (WHERE trade_type = 'sell'), 0) AS avg_price_sell
+FROM ledger GROUP BY stock
+"""
+
+AVG_BY_DATE_SIDE_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT strftime(trade_date, '%Y-%m-%d') AS trade_date, trade_type,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM ledger WHERE trade_date IS NOT NULL GROUP BY 1, 2
+"""
+
+ROLLUP_DATE_SIDE_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT d AS trade_date, trade_type, CAST(grouping(d, trade_type) AS INTEGER) AS level,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM (SELECT strftime(trade_date, '%Y-%m-%d') AS d, trade_type, price FROM ledger
+      WHERE trade_date IS NOT NULL)
+GROUP BY ROLLUP (d, trade_type)
+"""
+
+CUBE_DATE_SIDE_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT d AS trade_date, trade_type, CAST(grouping(d, trade_type) AS INTEGER) AS level,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM (SELECT strftime(trade_date, '%Y-%m-%d') AS d, trade_type, price FROM ledger
+      WHERE trade_date IS NOT NULL)
+GROUP BY CUBE (d, trade_type)
+"""
+
+RANK_BY_PRICE_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT *, CAST(row_number() OVER (PARTITION BY trade_type
+                                  ORDER BY price ASC NULLS FIRST, trade_id, stock) AS INTEGER) AS rank
+FROM ledger
+"""
+
+CHEAPEST_TRADES_TOPK_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT trade_type, rank, stock, trade_id, price, quantity, trade_date, trade_time FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY trade_type ORDER BY price, trade_id, stock) AS INTEGER)
+              AS rank
+    FROM ledger WHERE price IS NOT NULL)
+WHERE rank <= 10
+"""
+
+OVERALL_AVG_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT *, (SELECT CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) FROM ledger) AS avg_price_overall
+FROM ledger
+"""
+
+LEDGER_CHANGES_SQL = inputs.TRADE_INPUTS_SQL + """
+, stored AS (
+    SELECT stock, lower(trade_id) AS trade_id, any_value(price) AS price, any_value(quantity) AS quantity,
+           any_value(trade_type) AS trade_type, any_value(trade_date) AS trade_date,
+           any_value(trade_time) AS trade_time
+    FROM stored_trades GROUP BY 1, 2
+), newest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stock, trade_id
+                                                ORDER BY broker_ts DESC, msg_partition DESC,
+                                                         msg_offset DESC) AS rn,
+                          count(*) OVER (PARTITION BY stock, trade_id) AS copies
+                   FROM valid) WHERE rn = 1
+)
+SELECT coalesce(n.stock, s.stock) AS stock, coalesce(n.trade_id, s.trade_id) AS trade_id,
+       CASE WHEN s.trade_id IS NULL THEN 'inserted'
+            WHEN n.trade_id IS NOT NULL AND (n.price IS DISTINCT FROM s.price
+                 OR n.quantity IS DISTINCT FROM s.quantity OR n.trade_type IS DISTINCT FROM s.trade_type
+                 OR n.trade_date IS DISTINCT FROM s.trade_date OR n.trade_time IS DISTINCT FROM s.trade_time)
+              THEN 'updated'
+            ELSE 'unchanged' END AS change,
+       coalesce(n.copies, 0) AS versions
+FROM newest n FULL OUTER JOIN stored s ON n.stock = s.stock AND n.trade_id = s.trade_id
+"""
+
+REDELIVERED_TRADES_SQL = inputs.TRADE_INPUTS_SQL + """
+, stored AS (SELECT DISTINCT stock, lower(trade_id) AS trade_id FROM stored_trades)
+SELECT v.stock, v.trade_id, count(*) AS copies,
+       count(DISTINCT {'p': price, 'q': quantity, 's': trade_type, 'd': trade_date, 't': trade_time})
+         AS versions,
+       min(broker_ts) AS first_ts, max(broker_ts) AS last_ts,
+       bool_or(s.trade_id IS NOT NULL) AS in_store
+FROM valid v LEFT JOIN stored s ON v.stock = s.stock AND v.trade_id = s.trade_id
+GROUP BY v.stock, v.trade_id
+HAVING count(*) >= 2 OR bool_or(s.trade_id IS NOT NULL)
+"""
+
+PRICE_TOTAL_BY_DATE_SIDE_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT trade_date, trade_type, count(*) AS trades, sum(price) AS total_price
+FROM ledger GROUP BY trade_date, trade_type
+"""
+
+QUANTITY_HISTOGRAM_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT bin, 1 + bin * 10 AS lo, 1 + bin * 10 + 9 AS hi, count(*) AS n
+FROM (SELECT CAST(floor((quantity - 1) / 10) AS BIGINT) AS bin FROM ledger WHERE quantity IS NOT NULL)
+GROUP BY bin
+"""
+
+PRICE_QUANTITY_GRID_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT CAST(least(floor((price - 100) / 10), 9) AS INTEGER) AS price_bin,
+       CAST(floor((quantity - 1) / 10) AS INTEGER) AS quantity_bin, count(*) AS n
+FROM ledger WHERE price BETWEEN 100 AND 200 AND quantity BETWEEN 1 AND 100
+GROUP BY 1, 2
+"""
+
+PRICE_QUANTITY_CORR_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_pop(CAST(price AS DOUBLE)) > 0 AND stddev_pop(quantity) > 0
+            THEN covar_pop(CAST(price AS DOUBLE), quantity)
+                 / (stddev_pop(CAST(price AS DOUBLE)) * stddev_pop(quantity)) END AS corr
+FROM ledger WHERE price IS NOT NULL AND quantity IS NOT NULL
+"""
+
+BUY_SELL_DAILY_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT trade_date, series, value FROM (
+    SELECT trade_date,
+           CAST(sum(price) FILTER (WHERE trade_type = 'buy') AS DOUBLE)
+             / nullif(count(price) FILTER (WHERE trade_type = 'buy'), 0) AS avg_price_buy,
+           CAST(sum(price) FILTER (WHERE trade_type = 'sell') AS DOUBLE)
+             / nullif(count(price) FILTER (WHERE trade_type = 'sell'), 0) AS avg_price_sell
+    FROM ledger WHERE trade_date IS NOT NULL GROUP BY trade_date)
+UNPIVOT INCLUDE NULLS (value FOR series IN (avg_price_buy, avg_price_sell))
+"""
+
+OHLC_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT stock, trade_date, count(*) AS trades,
+       max(price) FILTER (WHERE first_rn = 1) AS open_price, max(price) AS high_price,
+       min(price) AS low_price, max(price) FILTER (WHERE last_rn = 1) AS close_price
+FROM (SELECT *, row_number() OVER (PARTITION BY stock, trade_date ORDER BY trade_time, trade_id) AS first_rn,
+             row_number() OVER (PARTITION BY stock, trade_date ORDER BY trade_time DESC, trade_id DESC) AS last_rn
+      FROM ledger
+      WHERE stock IS NOT NULL AND trade_date IS NOT NULL AND trade_time IS NOT NULL AND price IS NOT NULL)
+GROUP BY stock, trade_date
+"""
+
+QUANTITY_HIERARCHY_SQL = inputs.TRADE_INPUTS_SQL + """
+, tree AS (
+    SELECT trade_type, stock, CAST(grouping(trade_type, stock) AS INTEGER) AS level,
+           sum(quantity) AS quantity
+    FROM ledger GROUP BY ROLLUP (trade_type, stock)
+)
+SELECT c.trade_type, c.stock, c.level, CAST(c.quantity AS BIGINT) AS quantity,
+       CAST(c.quantity AS DOUBLE) / nullif(p.quantity, 0) AS share_of_parent
+FROM tree c LEFT JOIN tree p
+  ON (c.level = 0 AND p.level = 1 AND c.trade_type IS NOT DISTINCT FROM p.trade_type)
+  OR (c.level = 1 AND p.level = 3)
+"""
+
+PRICE_HIERARCHY_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT trade_type, stock, CAST(grouping(trade_type, stock) AS INTEGER) AS level, count(*) AS trades,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM ledger GROUP BY ROLLUP (trade_type, stock)
+"""
+
+PRICE_BOX_SQL = inputs.TRADE_INPUTS_SQL + """
+, prices AS (SELECT trade_type, CAST(price AS DOUBLE) AS x FROM ledger WHERE price IS NOT NULL)
+, stats AS (
+    SELECT trade_type, count(*) AS n, min(x) AS min, quantile_cont(x, 0.25) AS q1,
+           quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+    FROM prices GROUP BY trade_type
+)
+SELECT s.trade_type, s.n, s.min, s.q1, s.median, s.q3, s.max,
+       min(p.x) FILTER (WHERE p.x >= s.q1 - 1.5 * (s.q3 - s.q1)) AS lower_whisker,
+       max(p.x) FILTER (WHERE p.x <= s.q3 + 1.5 * (s.q3 - s.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE p.x < s.q1 - 1.5 * (s.q3 - s.q1) OR p.x > s.q3 + 1.5 * (s.q3 - s.q1))
+         AS outliers
+FROM stats s JOIN prices p ON s.trade_type IS NOT DISTINCT FROM p.trade_type
+GROUP BY ALL
+"""
+
+PRICE_DENSITY_SQL = inputs.TRADE_INPUTS_SQL + """
+, prices AS (SELECT trade_type, CAST(price AS DOUBLE) AS x FROM ledger WHERE price IS NOT NULL)
+, stats AS (
+    SELECT trade_type, count(*) AS n, min(x) AS lo, max(x) AS hi,
+           0.9 * least(stddev_samp(x), (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) / 1.34)
+             * pow(count(*), -0.2) AS h
+    FROM prices GROUP BY trade_type
+), grid AS (
+    SELECT s.*, CAST(i AS INTEGER) AS point, s.lo + i * (s.hi - s.lo) / 49 AS price_point
+    FROM stats s, range(50) t(i)
+)
+SELECT g.trade_type, g.point, g.price_point,
+       CASE WHEN g.n >= 2 AND g.h > 0
+            THEN sum(exp(-0.5 * pow((g.price_point - p.x) / g.h, 2))) / sqrt(2 * pi()) / (g.n * g.h)
+       END AS density
+FROM grid g JOIN prices p ON g.trade_type IS NOT DISTINCT FROM p.trade_type
+GROUP BY g.trade_type, g.point, g.price_point, g.n, g.h
+"""
+
+REJECT_SUMMARY_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT broker_date, reject_reason, rejected, total, CAST(rejected AS DOUBLE) / total AS share FROM (
+    SELECT CAST(broker_ts AS DATE) AS broker_date, reject_reason, count(*) AS rejected,
+           sum(count(*)) OVER (PARTITION BY CAST(broker_ts AS DATE)) AS total
+    FROM checked GROUP BY 1, 2)
+WHERE reject_reason IS NOT NULL
+"""
+
+LATE_TRADES_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT CAST(CAST(broker_ts AS DATE) - trade_date AS INTEGER) AS lag_days, count(*) AS records,
+       count(DISTINCT (stock, trade_id)) AS trades
+FROM valid GROUP BY 1
+"""

@@ -86,3 +86,55 @@ def generate_trades(spark: SparkSession, data_dir: str, n: int | None = None,
         n = tables.trade_messages(spark, data_dir).count()
     ids = spark.range(n).select(F.col("id").alias("seq"))
     return synthetic.generate_trades(ids, tables.symbols(spark, data_dir), seed)
+
+
+# Reference SQL (DuckDB) for the jobs above; each is the shared trade inputs prefix
+# followed by the job's own query.
+
+PARSE_TRADES_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT msg_partition, msg_offset, broker_ts,
+       CASE WHEN reject_reason IS NULL THEN s_stock END AS stock,
+       CASE WHEN reject_reason IS NULL THEN s_trade_id END AS trade_id,
+       CASE WHEN reject_reason IS NULL THEN CAST(n_price AS DECIMAL(10, 2)) END AS price,
+       CASE WHEN reject_reason IS NULL THEN CAST(n_quantity AS INTEGER) END AS quantity,
+       CASE WHEN reject_reason IS NULL THEN s_trade_type END AS trade_type,
+       CASE WHEN reject_reason IS NULL THEN s_trade_date END AS trade_date,
+       CASE WHEN reject_reason IS NULL THEN s_trade_time END AS trade_time,
+       reject_reason
+FROM checked
+"""
+
+REJECTED_TRADES_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT msg_partition, msg_offset, reject_reason FROM checked WHERE reject_reason IS NOT NULL
+"""
+
+CONFORM_TRADES_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT msg_partition, msg_offset, stock, trade_id, price, quantity, trade_type, trade_date, trade_time
+FROM valid
+"""
+
+LATEST_BY_KEY_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT stock, trade_id, price, quantity, trade_type, trade_date, trade_time, msg_partition, msg_offset
+FROM (SELECT *, row_number() OVER (PARTITION BY stock, trade_id
+                                   ORDER BY broker_ts DESC, msg_partition DESC, msg_offset DESC) AS rn
+      FROM valid)
+WHERE rn = 1
+"""
+
+STRINGIFY_TRADES_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT msg_partition, msg_offset, stock, sent_id AS trade_id, CAST(price AS VARCHAR) AS price,
+       CAST(quantity AS VARCHAR) AS quantity, trade_type, sent_date AS trade_date, trade_time
+FROM valid
+"""
+
+DATED_TRADES_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT msg_partition, msg_offset, s_trade_date AS trade_date FROM kinds WHERE k_trade_date = 'VARCHAR'
+"""
+
+NORMALIZE_TRADE_DATES_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT msg_partition, msg_offset, trade_day, strftime(trade_day, '%Y-%m-%d') AS trade_date_text
+FROM (SELECT msg_partition, msg_offset,
+             CASE WHEN regexp_full_match(s_trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(s_trade_date, '%Y-%m-%d') AS DATE) END AS trade_day
+      FROM kinds WHERE k_trade_date = 'VARCHAR')
+"""

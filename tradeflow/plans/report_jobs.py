@@ -74,3 +74,28 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         ledger.unpersist()
     return out
+
+
+# Reference SQL (DuckDB) for the chart datasets read from the stored tables.
+
+PRICE_QUANTITY_POINTS_SQL = batch_jobs.PER_BATCH_TABLES_SQL + """
+SELECT trade_type, quantity, price, count(*) AS n FROM rank_table GROUP BY ALL
+"""
+
+BUY_SELL_SERIES_SQL = batch_jobs.PER_BATCH_TABLES_SQL + """
+SELECT stock, series, value FROM pivot_table
+UNPIVOT INCLUDE NULLS (value FOR series IN (avg_price_buy, avg_price_sell))
+"""
+
+BUY_SELL_STACKED_SQL = batch_jobs.PER_BATCH_TABLES_SQL + """
+SELECT stock, 'avg_price_buy' AS series, avg_price_buy AS value, coalesce(avg_price_buy, 0) AS stacked
+FROM pivot_table
+UNION ALL
+SELECT stock, 'avg_price_sell', avg_price_sell, coalesce(avg_price_buy, 0) + coalesce(avg_price_sell, 0)
+FROM pivot_table
+"""
+
+SIDE_SHARE_SQL = batch_jobs.PER_BATCH_TABLES_SQL + """
+SELECT trade_type, total, total / nullif(sum(total) OVER (), 0) AS share FROM (
+    SELECT trade_type, sum(avg_price_overall) AS total FROM overall_table GROUP BY trade_type)
+"""

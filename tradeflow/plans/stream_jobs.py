@@ -148,3 +148,48 @@ def replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
                             outputs="ledger", available_now=True)
     q.awaitTermination()
     return store.read_ledger(spark)
+
+
+# Reference SQL (DuckDB) for the results of the streaming jobs above once the whole
+# topic is read: the shared trade inputs prefix followed by each job's own query.
+
+RUNNING_SIDE_AVERAGE_STREAM_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT trade_type, CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM valid GROUP BY trade_type
+"""
+
+SIDE_AVG_SERIES_SQL = RUNNING_SIDE_AVERAGE_STREAM_SQL + "ORDER BY trade_type"
+
+RUNNING_PIVOT_STREAM_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT stock,
+       CAST(sum(price) FILTER (WHERE trade_type = 'buy') AS DOUBLE)
+         / nullif(count(price) FILTER (WHERE trade_type = 'buy'), 0) AS avg_price_buy,
+       CAST(sum(price) FILTER (WHERE trade_type = 'sell') AS DOUBLE)
+         / nullif(count(price) FILTER (WHERE trade_type = 'sell'), 0) AS avg_price_sell
+FROM valid GROUP BY stock
+"""
+
+RUNNING_DAILY_AVERAGE_STREAM_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT strftime(trade_date, '%Y-%m-%d') AS trade_date, trade_type, count(*) AS trades,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM valid GROUP BY 1, 2
+"""
+
+INGEST_TRADE_STREAM_SQL = inputs.TRADE_INPUTS_SQL + "SELECT * FROM ledger"
+
+REPLAY_FROM_EARLIEST_SQL = INGEST_TRADE_STREAM_SQL
+
+RESUME_AFTER_STOP_SQL = inputs.TRADE_INPUTS_SQL + """
+, plan AS (
+    SELECT msg_partition,
+           coalesce(arg_max(end_offset, batch_id) FILTER (WHERE committed), 0) AS resume_offset,
+           min(batch_id) FILTER (WHERE NOT committed) AS redo_batch_id,
+           coalesce(arg_min(end_offset, batch_id) FILTER (WHERE NOT committed),
+                    arg_max(end_offset, batch_id) FILTER (WHERE committed), 0) AS redo_end
+    FROM offset_log GROUP BY msg_partition
+)
+SELECT p.msg_partition, p.resume_offset, p.redo_batch_id, p.redo_end - p.resume_offset AS redo_records,
+       (SELECT count(*) FROM trade_messages m
+        WHERE m.msg_partition = p.msg_partition AND m.msg_offset >= p.redo_end) AS pending_records
+FROM plan p
+"""
