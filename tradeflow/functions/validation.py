@@ -61,7 +61,11 @@ def payload_document(value: Column) -> Column:
     text = value.cast("string")
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
     is_object_text = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(F.is_valid_utf8(text) & is_object_text, F.try_parse_json(text))
+    # Spark's JSON parsers stop after the first value and ignore what follows, so
+    # ``{...} {...}`` would parse.  Wrapped as ``[text,0]`` the text is one whole JSON
+    # value exactly when that array is valid and holds two elements.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == F.lit(2)
+    return F.when(F.is_valid_utf8(text) & is_object_text & is_one_value, F.try_parse_json(text))
 
 
 def parse_payload(records: DataFrame, value: str = "msg_value") -> DataFrame:
