@@ -24,8 +24,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer partitions than that.
+
+    Parquet splits only at row-group boundaries, so a topic export written as a few
+    large row groups is read by a few tasks, and parsing its JSON payloads (the most
+    expensive step of every job) would then use a few cores.  Such a scan is
+    redistributed round-robin; a scan that already has a task per core, as any export
+    of real size has, is returned as it is, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trade_messages")
+    """The raw topic records, spread over the cores (see ``spread``)."""
+    return spread(read_table(spark, data_dir, "trade_messages"))
 
 
 def stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tradeflow.operators.aggregates import pivot_columns
 from tradeflow.functions.means import mean_of
 from tradeflow.schema import SIDES
 from tradeflow.sources.store import KeyedTable
+from tradeflow.sources.tables import spread
 from tradeflow.streaming.tables import TradeTables, write_batch_results
 
 
@@ -50,7 +51,7 @@ class BatchWriter:
         self.on_error = on_error
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = records.parse_records(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+        parsed = records.parse_records(spread(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))),
                                        keep=("msg_value", "batch_id")).persist()
         try:
             if self.outputs == "ledger":
