@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.means import exact_mean
 from tradeflow.operators.joins import broadcast_if_small
+from tradeflow.session import checkpoint_root
 
 
 def _sort_keys(group: Sequence[str], order: Sequence[str | Column]) -> list[Column]:
@@ -34,6 +35,7 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Colum
     deterministic.  Null group values form a group of their own.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     keys = _sort_keys(group, order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
