@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tradeflow.operators import aggregates, ledger, records
 from tradeflow.sources import tables, topic
@@ -77,14 +78,25 @@ def test_running_side_average_ignores_batch_boundaries(spark, small_dir, topic_d
         assert streamed[side] == pytest.approx(mean, rel=1e-12)
 
 
-def test_all_tables_pipeline_writes_every_table(spark, small_dir, topic_dir):
+def test_one_query_feeds_every_table(spark, small_dir, topic_dir):
     root = tempfile.mkdtemp(prefix="fan-")
     store = TradeTables(root)
     store.load_ledger(tables.stored_trades(spark, small_dir))
     q = jobs.start_pipeline(_stream(spark, topic_dir), store, os.path.join(root, "_checkpoint"),
-                            available_now=True)
+                            available_now=True, side_average=True, tap_rows=2)
     q.awaitTermination()
     for table in (store.pivot, store.daily, store.ranked, store.overall):
         assert table.read(spark).count() > 0
     ranked = store.ranked.read(spark)
     assert ranked.groupBy("trade_type", "rank").count().where("count > 1").count() == 0
+    side = {r["trade_type"]: r["avg"] for r in store.side_average.read(spark).select(
+        "trade_type", (F.col("price_sum").cast("double") / F.col("priced")).alias("avg")).collect()}
+    valid = records.conform(records.valid_records(
+        records.parse_records(tables.trade_messages(spark, small_dir))))
+    batch = {r["trade_type"]: r["avg_price"] for r in aggregates.average_by(valid, ["trade_type"]).collect()}
+    assert side.keys() == batch.keys()
+    for key, mean in batch.items():
+        assert side[key] == pytest.approx(mean, rel=1e-12)
+    streamed = store.read_ledger(spark)
+    direct = _batch_ledger(spark, small_dir)
+    assert streamed.exceptAll(direct).count() == 0 and direct.exceptAll(streamed).count() == 0

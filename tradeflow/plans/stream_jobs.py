@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions.means import mean_of
 from tradeflow.operators import batches, records
 from tradeflow.plans import inputs
 from tradeflow.session import run_folder
@@ -77,27 +78,24 @@ def raw_message_tap(spark: SparkSession, data_dir: str, rows: int = 20) -> DataF
 
 
 def trade_stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One streaming job feeding the ledger, side average, four batch tables and the tap.
+    """One streaming query, reading the topic once, feeding every stored table and the tap.
 
-    Returns ``(table, rows)`` for every stored table it kept.
+    Each micro-batch is printed (the raw tap), parsed once, and applied to the ledger,
+    the quarantine, the four per-batch tables and the running side average.  Returns
+    ``(table, rows)`` for every stored table it kept.
     """
     root = run_folder(spark, "fan-out")
     store = TradeTables(root)
     store.load_ledger(tables.stored_trades(spark, data_dir))
-    stream = _topic(spark, data_dir)
-    side = KeyedTable(os.path.join(root, "side_average"), ["trade_type"])
-    queries = [
-        jobs.start_pipeline(stream, store, os.path.join(root, "_checkpoint", "tables"), available_now=True),
-        jobs.start_running_totals(stream, ["trade_type"], side, os.path.join(root, "_checkpoint", "side"),
-                                  complete=True, available_now=True),
-        jobs.start_tap(stream, 20, os.path.join(root, "_checkpoint", "tap"), available_now=True),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    q = jobs.start_pipeline(_topic(spark, data_dir), store, os.path.join(root, "_checkpoint"),
+                            available_now=True, side_average=True, tap_rows=20)
+    q.awaitTermination()
+    side = store.side_average.read(spark)
     kept = {"ledger": store.read_ledger(spark), "quarantine": store.quarantine.read(spark),
-            "side_average": side.read(spark), "pivot": store.pivot.read(spark),
-            "daily": store.daily.read(spark), "ranked": store.ranked.read(spark),
-            "overall": store.overall.read(spark)}
+            "side_average": side.select("trade_type", mean_of(F.col("price_sum"), F.col("priced"))
+                                        .alias("avg_price")),
+            "pivot": store.pivot.read(spark), "daily": store.daily.read(spark),
+            "ranked": store.ranked.read(spark), "overall": store.overall.read(spark)}
     out = None
     for name, df in kept.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")

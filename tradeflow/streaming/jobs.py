@@ -39,18 +39,25 @@ class BatchWriter:
     """``foreachBatch`` callback applying each micro-batch to the stored tables.
 
     ``outputs`` selects ``"ledger"`` (ledger and quarantine only) or ``"all"`` tables.
-    ``on_error="continue"`` prints a failed write and goes on, losing that batch's
-    output; the default ``"fail"`` stops the query so a restart redoes the batch.
+    With ``side_average`` the running mean price per side is kept too, and with
+    ``tap_rows`` each batch's decoded records are printed first, so one query reading
+    the topic once feeds every output.  ``on_error="continue"`` prints a failed write
+    and goes on, losing that batch's output; the default ``"fail"`` stops the query so
+    a restart redoes the batch.
     """
 
     def __init__(self, tables: TradeTables, outputs: str = "all", preview: int = 0,
-                 on_error: str = "fail"):
+                 on_error: str = "fail", side_average: bool = False, tap_rows: int = 0):
         self.tables = tables
         self.outputs = outputs
         self.preview = preview
         self.on_error = on_error
+        self.side_average = side_average
+        self.tap_rows = tap_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.tap_rows:
+            records.decode_payload(batch).show(self.tap_rows, truncate=False)
         parsed = records.parse_records(spread(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))),
                                        keep=("msg_value", "batch_id")).persist()
         try:
@@ -58,6 +65,8 @@ class BatchWriter:
                 self._ledger_only(parsed)
             else:
                 write_batch_results(self.tables, parsed, self.preview)
+            if self.side_average:
+                self._side_average(parsed, batch_id)
         except Exception:
             if self.on_error != "continue":
                 raise
@@ -72,11 +81,37 @@ class BatchWriter:
                                     keep=("batch_id", "msg_partition", "msg_offset", "broker_ts"))
         self.tables.ledger.write_batches(ledger_ops.record_versions(conformed, extra=("batch_id",)))
 
+    def _side_average(self, parsed: DataFrame, batch_id: int) -> None:
+        """Add this batch's per-side totals to those after the previous batch; rewrite all sides.
+
+        The previous totals are read as of batch ``batch_id - 1``, so a retried batch
+        computes the same rows again instead of counting itself twice.
+        """
+        spark = parsed.sparkSession
+        table = self.tables.side_average
+        cols = ["price_sum", "priced", "trades"]
+        valid = records.valid_records(parsed)
+        now = valid.groupBy("trade_type").agg(
+            F.sum("price").cast("decimal(38,2)").alias("price_sum"), F.count("price").alias("priced"),
+            F.count(F.lit(1)).alias("trades"))
+        try:
+            before = ledger_ops.latest_by_key(table.versions(spark, upto=batch_id - 1), ["trade_type"],
+                                              ["batch_id"], cols)
+        except ValueError:
+            before = spark.createDataFrame([], now.schema)
+        merged = before.unionByName(now).groupBy("trade_type").agg(
+            *[F.sum(c).alias(c) for c in cols])
+        table.write_batch(merged.select("trade_type", F.col("price_sum").cast("decimal(38,2)").alias("price_sum"),
+                                        F.col("priced").cast("long").alias("priced"),
+                                        F.col("trades").cast("long").alias("trades")), batch_id)
+
 
 def start_pipeline(stream: DataFrame, tables: TradeTables, checkpoint: str, outputs: str = "all",
-                   preview: int = 0, on_error: str = "fail", available_now: bool = False) -> StreamingQuery:
+                   preview: int = 0, on_error: str = "fail", available_now: bool = False,
+                   side_average: bool = False, tap_rows: int = 0) -> StreamingQuery:
     """Start the ``foreachBatch`` query that keeps the stored tables of ``tables``."""
-    writer = stream.writeStream.foreachBatch(BatchWriter(tables, outputs, preview, on_error))
+    writer = stream.writeStream.foreachBatch(
+        BatchWriter(tables, outputs, preview, on_error, side_average, tap_rows))
     return _start(writer, checkpoint, available_now)
 
 
