@@ -100,3 +100,13 @@ def test_one_query_feeds_every_table(spark, small_dir, topic_dir):
     streamed = store.read_ledger(spark)
     direct = _batch_ledger(spark, small_dir)
     assert streamed.exceptAll(direct).count() == 0 and direct.exceptAll(streamed).count() == 0
+
+
+def test_restart_leaves_tables_as_one_run(spark, small_dir):
+    from tradeflow.plans import batch_jobs, stream_jobs
+    resumed = stream_jobs.resume_tables(spark, small_dir)
+    whole = batch_jobs.replay_batches(spark, small_dir)
+    for name in ("ledger", "quarantine", "pivot", "daily", "ranked", "overall"):
+        a = getattr(resumed, name).read(spark).drop("batch_id")
+        b = getattr(whole, name).read(spark).drop("batch_id")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name

@@ -103,12 +103,12 @@ def trade_stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart a stopped job from its offset log; return the per-partition resume plan.
+def resume_tables(spark: SparkSession, data_dir: str) -> TradeTables:
+    """The stored tables after the stopped job is restarted from its offset log.
 
-    The stored tables first receive the committed batches (the stopped run); the
-    restart then re-runs the uncommitted batch with its logged offsets and reads the
-    remaining records as the next batch, both applied in one write per table.
+    The tables first receive the committed batches (the stopped run); the restart then
+    re-runs the uncommitted batch with its logged offsets and reads the remaining
+    records as the next batch, both applied in one write per table.
     """
     log = tables.offset_log(spark, data_dir)
     raw = tables.trade_messages(spark, data_dir)
@@ -129,6 +129,18 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         write_batch_results(store, restart)
     finally:
         restart.unpersist()
+    return store
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart a stopped job from its offset log; return the per-partition resume plan.
+
+    The restart itself is ``resume_tables``: committed batches are never applied
+    again, and the uncommitted one is redone with exactly its logged offsets.
+    """
+    resume_tables(spark, data_dir)
+    log = tables.offset_log(spark, data_dir)
+    raw = tables.trade_messages(spark, data_dir)
     return resume.resume_plan(log, raw)
 
 
