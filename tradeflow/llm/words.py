@@ -38,15 +38,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
+def _byte_codes() -> np.ndarray:
     lower = np.arange(256, dtype=np.uint64)
     lower[65:91] += np.uint64(32)
-    is_word = np.ones(256, dtype=bool)
-    is_word[list(_SEPARATORS)] = False
-    return mix(lower + np.uint64(1)), is_word
+    return mix(lower + np.uint64(1))
 
 
-_CODES, _IS_WORD = _byte_codes()
+_CODES = _byte_codes()
+#: Bytes of words: all but white space, and letters alone (with everything beyond ASCII).
+VISIBLE = np.array([b not in _SEPARATORS for b in range(256)])
+LETTERS = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -88,14 +89,14 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text",
         start = stop
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of ``texts``."""
+def hash_words(texts: pa.Array, alphabet: np.ndarray = VISIBLE) -> Words:
+    """Hash every word of ``texts``: each run of bytes that ``alphabet`` marks."""
     data, off = text_bytes(texts)
     n = len(data)
     if n == 0:
         none = np.zeros(len(off) - 1, dtype=np.int64)
         return Words(np.zeros(0, dtype=np.uint64), none, none)
-    word = _IS_WORD[data]
+    word = alphabet[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     ends = word.copy()
