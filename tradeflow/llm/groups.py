@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def dealt(df: DataFrame, group: str, *order: str) -> DataFrame:
@@ -36,3 +37,23 @@ def grouped(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]
             last = keys[a]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def grid(df: DataFrame, key: str, limit: int) -> DataFrame:
+    """``df`` dealt into parts in which every probe of a key meets every other row of the key.
+
+    ``df`` has a boolean ``probe``.  A key with more than ``limit`` probes or other rows is cut
+    into a grid of blocks, each pair of blocks being one ``part``, so no part grows with the
+    key.  Keys with only one kind of row are dropped.
+    """
+    sizes = (df.groupBy(key).agg(F.count_if("probe").alias("down"), F.count_if(~F.col("probe")).alias("across"))
+             .where("down > 0 and across > 0")
+             .select(key, F.ceil(F.col("down") / limit).alias("down"), F.ceil(F.col("across") / limit).alias("across")))
+    own = F.pmod(F.xxhash64(*[c for c in df.columns if c.endswith("_id")]), F.when(F.col("probe"), F.col("down"))
+                 .otherwise(F.col("across")))
+    others = F.when(F.col("probe"), F.col("across")).otherwise(F.col("down"))
+    return (df.join(sizes, key).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+            .withColumn("part", F.when(F.col("probe"), F.xxhash64(key, "own", "other"))
+                        .otherwise(F.xxhash64(key, "other", "own")))
+            .select("part", *df.columns))
