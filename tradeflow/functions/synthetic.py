@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.operators.joins import broadcast_if_small
 
 # First day of generated trades, and the number of days they span.
 START_DATE = "2026-03-02"
@@ -48,7 +47,7 @@ def generate_trades(ids: DataFrame, symbols: DataFrame, seed: int = 42) -> DataF
     day_second = F.pmod(second, F.lit(86400))
     trades = (ids.crossJoin(F.broadcast(size))
               .withColumn("_i", _pick(seed, "stock", seq, F.col("_n")))
-              .join(broadcast_if_small(numbered, 100_000), "_i")
+              .join(numbered, "_i")
               .select(
                   seq.cast("long").alias("seq"),
                   "stock",

@@ -62,9 +62,12 @@ def payload_document(value: Column) -> Column:
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
     is_object_text = trimmed.startswith("{") & trimmed.endswith("}")
     # Spark's JSON parsers stop after the first value and ignore what follows, so
-    # ``{...} {...}`` would parse.  Wrapped as ``[text,0]`` the text is one whole JSON
-    # value exactly when that array is valid and holds two elements.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == F.lit(2)
+    # ``{...} {...}`` would parse.  In the array ``[text,"digest of text"]`` the second
+    # element is that digest exactly when the text is one whole JSON value: a text that
+    # closes the array itself cannot hold its own digest.
+    digest = F.md5(value)
+    is_one_value = F.get_json_object(
+        F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "$[1]").eqNullSafe(digest)
     return F.when(F.is_valid_utf8(text) & is_object_text & is_one_value, F.try_parse_json(text))
 
 
@@ -136,7 +139,8 @@ def sent_trade_date(records: DataFrame, value: str = "msg_value") -> DataFrame:
     as sent, and the rest of the payload may be invalid.
     """
     kept = [F.col(c) for c in records.columns]
-    field = records.select(*kept, F.variant_get(payload_document(F.col(value)), "$.trade_date",
-                                                "variant").alias("_v"))
+    # As in ``parse_payload``, a one-row generator keeps the parse from being repeated.
+    docs = records.select(*kept, F.explode(F.array(payload_document(F.col(value)))).alias("_doc"))
+    field = docs.select(*kept, F.variant_get("_doc", "$.trade_date", "variant").alias("_v"))
     return field.select(*kept, F.when(F.schema_of_variant("_v") == F.lit("STRING"),
                                       F.try_variant_get("_v", "$", "string")).alias("trade_date"))

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.operators.joins import broadcast_if_small
 
 BUCKET_BITS = 16  # offsets per bucket: 65,536
 
@@ -57,7 +56,7 @@ def assign_batches(records: DataFrame, ranges: DataFrame) -> DataFrame:
                                             F.shiftright(F.col("end_offset") - 1, BUCKET_BITS)))
                        .alias("_bucket")))
     keyed = records.withColumn("_bucket", F.shiftright("msg_offset", BUCKET_BITS))
-    b = broadcast_if_small(buckets).alias("b")
+    b = buckets.alias("b")
     joined = keyed.alias("r").join(
         b,
         (F.col("r.msg_partition") == F.col("b.msg_partition"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tradeflow.functions.dates import date_text
 from tradeflow.functions.means import exact_mean, mean_of
 from tradeflow.operators.aggregates import average_by, pivot_average
-from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.operators.ranking import rank_within, with_group_average
 from tradeflow.schema import ARRIVAL_ORDER
 
@@ -58,7 +57,7 @@ def running_side_average(totals: DataFrame, batch_ids: DataFrame) -> DataFrame:
     one row per batch and side, so the window over a side stays small.
     """
     first = totals.groupBy("trade_type").agg(F.min("batch_id").alias("_first"))
-    grid = batch_ids.join(broadcast_if_small(first), F.col("batch_id") >= F.col("_first")).drop("_first")
+    grid = batch_ids.join(first, F.col("batch_id") >= F.col("_first")).drop("_first")
     filled = grid.join(totals, ["batch_id", "trade_type"], "left")
     w = (Window.partitionBy("trade_type").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

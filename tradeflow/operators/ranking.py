@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.means import exact_mean
-from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.session import checkpoint_root
 
 
@@ -48,7 +47,7 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Colum
          .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_task", *group, "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    offsets = broadcast_if_small(offsets).alias("o")
+    offsets = offsets.alias("o")
     joined = placed.alias("p").join(offsets, _join_cond(group), "inner")
     number = (F.col("o._before") + F.col("p._pos") - F.col("o._first") + 1).cast("int")
     return joined.select(*[F.col(f"p.{c}") for c in df.columns], number.alias(name))
@@ -83,4 +82,4 @@ def with_group_average(df: DataFrame, group: Sequence[str] = (), measure: str =
     means = df.groupBy(*group).agg(exact_mean(F.col(measure)).alias(name))
     if not group:
         return df.crossJoin(F.broadcast(means))
-    return df.join(broadcast_if_small(means), list(group), "inner")
+    return df.join(means, list(group), "inner")

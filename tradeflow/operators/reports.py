@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.means import exact_mean
 from tradeflow.operators.aggregates import pivot_average
-from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.schema import SIDES
 
 SERIES = tuple(f"avg_price_{s}" for s in SIDES)
@@ -95,9 +94,9 @@ def price_box(trades: DataFrame) -> DataFrame:
     """Box-plot statistics per side: quartiles, whiskers within 1.5 IQR, outlier count."""
     counts = price_counts(trades)
     stats = _quartiles(counts).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = broadcast_if_small(stats.select(
+    fences = stats.select(
         "trade_type", (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
-        (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi")))
+        (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"))
     c = counts.alias("c")
     f = fences.alias("f")
     joined = c.join(f, F.col("c.trade_type").eqNullSafe(F.col("f.trade_type")))
@@ -146,8 +145,9 @@ def price_quantity_corr(trades: DataFrame) -> DataFrame:
     """Pearson correlation of price and quantity; null below 2 rows or for a constant."""
     x, y = F.col("price").cast("double"), F.col("quantity").cast("double")
     both = trades.where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))  # rounding leaves a constant some deviation
     return both.agg(F.count(F.lit(1)).alias("n"),
-                    F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("corr"))
+                    F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).alias("corr"))
 
 
 def ohlc(trades: DataFrame) -> DataFrame:
@@ -163,13 +163,12 @@ def ohlc(trades: DataFrame) -> DataFrame:
 
 def _with_parent(tree: DataFrame, value: str) -> DataFrame:
     """Join each rollup node of (trade_type, stock) to its parent's ``value``."""
+    # A node's parent is found by level and side; the root's level has no side to compare.
+    side = F.when(F.col("level") == 0, F.struct("trade_type"))
     parents = tree.where(F.col("level") > 0).select(
-        F.col("trade_type").alias("_pt"), F.col("level").alias("_pl"), F.col(value).alias("_pv"))
-    parents = broadcast_if_small(parents)
-    parent_of = (F.when(F.col("level") == 0, F.lit(1)).when(F.col("level") == 1, F.lit(3)))
-    cond = (parent_of == F.col("_pl")) & (
-        F.when(F.col("level") == 0, F.col("trade_type").eqNullSafe(F.col("_pt"))).otherwise(F.lit(True)))
-    return tree.join(parents, cond, "left")
+        F.when(F.col("level") == 1, 0).otherwise(1).alias("_child"),
+        F.when(F.col("level") == 1, F.struct("trade_type")).alias("_side"), F.col(value).alias("_pv"))
+    return tree.join(parents, (F.col("level") == F.col("_child")) & side.eqNullSafe(F.col("_side")), "left")
 
 
 def quantity_hierarchy(trades: DataFrame) -> DataFrame:
@@ -208,7 +207,7 @@ def price_density(trades: DataFrame, points: int = 50) -> DataFrame:
         "min", "max").select(
         "trade_type", "n", "h", "point",
         (F.col("min") + F.col("point") * (F.col("max") - F.col("min")) / (points - 1)).alias("price_point"))
-    g = broadcast_if_small(grid).alias("g")
+    g = grid.alias("g")
     c = counts.alias("c")
     z = (F.col("g.price_point") - F.col("c.x")) / F.col("g.h")
     kernel = F.col("c.w") * F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
@@ -219,3 +218,36 @@ def price_density(trades: DataFrame, points: int = 50) -> DataFrame:
     return dens.select("trade_type", "point", "price_point",
                        F.when((F.col("n") >= 2) & (F.col("h") > 0),
                               F.col("_k") / (F.col("n") * F.col("h"))).alias("density"))
+
+
+def vwap_by(trades: DataFrame, keys: list[str]) -> DataFrame:
+    """Quantity-weighted and plain mean price per ``keys``; null where no weight is left."""
+    both = F.col("price").isNotNull() & F.col("quantity").isNotNull()
+    worth = F.sum(F.when(both, F.col("price") * F.col("quantity")))
+    return trades.groupBy(*keys).agg(
+        F.try_divide(worth.cast("double"), F.sum(F.when(both, F.col("quantity"))).cast("double")).alias("vwap"),
+        exact_mean(F.col("price")).alias("avg_price"))
+
+
+def net_order_flow(trades: DataFrame) -> DataFrame:
+    """Shares bought, sold and their running difference per stock and trade date."""
+    def shares(side: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("trade_type") == side, F.col("quantity"))), F.lit(0)).cast("long")
+
+    known = F.col("trade_date").isNotNull() & F.col("quantity").isNotNull() & F.col("trade_type").isin("buy", "sell")
+    net = F.col("bought") - F.col("sold")
+    return (trades.where(known).groupBy("stock", "trade_date")
+            .agg(shares("buy").alias("bought"), shares("sell").alias("sold"))
+            .select("*", net.alias("net"), F.sum(net).over(
+                Window.partitionBy("stock").orderBy("trade_date")).alias("running_net")))
+
+
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Each bar's close compared with the stock's previous bar."""
+    days = Window.partitionBy("stock").orderBy("trade_date")
+    change = F.col("close_price") - F.col("prev_close")
+    return (bars.select("stock", "trade_date", F.lag("trade_date").over(days).alias("prev_date"),
+                        F.lag("close_price").over(days).alias("prev_close"), "close_price")
+            .where(F.col("prev_date").isNotNull())
+            .select("*", change.cast("decimal(11,2)").alias("price_change"),
+                    F.try_divide(change.cast("double"), F.col("prev_close").cast("double")).alias("daily_return")))

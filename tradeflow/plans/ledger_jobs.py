@@ -153,6 +153,22 @@ def distinct_trades_by_date_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 
 
+def side_vwap_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity-weighted mean price per trade date and side, next to the plain mean."""
+    return reports.vwap_by(inputs.the_ledger(spark, data_dir).where(F.col("trade_date").isNotNull())
+                           .withColumn("trade_date", date_text(F.col("trade_date"))), ["trade_date", "trade_type"])
+
+
+def net_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares bought minus shares sold per stock and trade date, with the running total."""
+    return reports.net_order_flow(inputs.the_ledger(spark, data_dir))
+
+
+def stock_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of the closing price from each stock's previous trade date."""
+    return reports.daily_returns(reports.ohlc(inputs.the_ledger(spark, data_dir)))
+
+
 # Reference SQL (DuckDB) for the jobs above: the shared trade inputs prefix followed by
 # each job's own query.  ``mean`` below is the exact decimal sum over the count.
 
@@ -364,3 +380,28 @@ SELECT CAST(CAST(broker_ts AS DATE) - trade_date AS INTEGER) AS lag_days, count(
        count(DISTINCT (stock, trade_id)) AS trades
 FROM valid GROUP BY 1
 """
+
+SIDE_VWAP_BY_DATE_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT strftime(trade_date, '%Y-%m-%d') AS trade_date, trade_type,
+       CAST(sum(price * quantity) AS DOUBLE)
+         / nullif(CAST(sum(quantity) FILTER (WHERE price IS NOT NULL) AS DOUBLE), 0) AS vwap,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
+FROM ledger WHERE trade_date IS NOT NULL GROUP BY 1, 2
+"""
+
+NET_ORDER_FLOW_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT *, bought - sold AS net,
+       sum(bought - sold) OVER (PARTITION BY stock ORDER BY trade_date) AS running_net
+FROM (SELECT stock, trade_date, coalesce(sum(quantity) FILTER (WHERE trade_type = 'buy'), 0) AS bought,
+             coalesce(sum(quantity) FILTER (WHERE trade_type = 'sell'), 0) AS sold
+      FROM ledger WHERE trade_date IS NOT NULL AND quantity IS NOT NULL AND trade_type IN ('buy', 'sell')
+      GROUP BY stock, trade_date)
+"""
+
+STOCK_DAILY_RETURNS_SQL = f"""
+SELECT stock, trade_date, prev_date, prev_close, close_price, close_price - prev_close AS price_change,
+       CAST(close_price - prev_close AS DOUBLE) / nullif(CAST(prev_close AS DOUBLE), 0) AS daily_return
+FROM (SELECT stock, trade_date, close_price, lag(trade_date) OVER w AS prev_date, lag(close_price) OVER w AS prev_close
+      FROM ({OHLC_SQL}) WINDOW w AS (PARTITION BY stock ORDER BY trade_date))
+WHERE prev_date IS NOT NULL
+"""

@@ -16,14 +16,15 @@ from tradeflow.functions.means import mean_of
 from tradeflow.operators import batches, records
 from tradeflow.plans import inputs
 from tradeflow.session import run_folder
-from tradeflow.sources import tables, topic
+from tradeflow.schema import SIDES
+from tradeflow.sources import publish, tables, topic
 from tradeflow.sources.store import KeyedTable
 from tradeflow.streaming import jobs, resume
-from tradeflow.streaming.tables import TradeTables, write_batch_results
+from tradeflow.streaming.tables import TradeTables, add_side_totals, write_batch_results
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic.file_stream(spark, data_dir, "trade_messages.parquet")
+    return topic.export_stream(spark, tables.table_path(data_dir, "trade_messages"))
 
 
 def ingest_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,10 @@ def ingest_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _running(spark: SparkSession, data_dir: str, job: str, keys: list[str], pivot: bool = False,
              complete: bool = False) -> DataFrame:
     root = run_folder(spark, job)
-    table = KeyedTable(os.path.join(root, "totals"), keys)
+    measures = [f"{m}_{s} {t}" for s in SIDES for m, t in (("sum", "decimal(20,2)"), ("n", "long"))] if pivot \
+        else ["price_sum decimal(20,2)", "priced long"]
+    table = KeyedTable(os.path.join(root, "totals"), keys,
+                       schema=", ".join([*(f"{k} string" for k in keys), *measures, "trades long"]))
     q = jobs.start_running_totals(_topic(spark, data_dir), keys, table, os.path.join(root, "_checkpoint"),
                                   pivot=pivot, complete=complete, available_now=True)
     q.awaitTermination()
@@ -108,7 +112,8 @@ def resume_tables(spark: SparkSession, data_dir: str) -> TradeTables:
 
     The tables first receive the committed batches (the stopped run); the restart then
     re-runs the uncommitted batch with its logged offsets and reads the remaining
-    records as the next batch, both applied in one write per table.
+    records as the next batch, both applied in one write per table.  The running side
+    averages count the stopped run as their first batch and the restart as their second.
     """
     log = tables.offset_log(spark, data_dir)
     raw = tables.trade_messages(spark, data_dir)
@@ -120,6 +125,7 @@ def resume_tables(spark: SparkSession, data_dir: str) -> TradeTables:
     stopped_run = assigned.join(committed_ids, "batch_id").persist()
     try:
         write_batch_results(store, stopped_run)
+        add_side_totals(store, stopped_run, 0)
     finally:
         stopped_run.unpersist()
     restart = records.parse_records(
@@ -127,6 +133,7 @@ def resume_tables(spark: SparkSession, data_dir: str) -> TradeTables:
         keep=("msg_value", "batch_id")).persist()
     try:
         write_batch_results(store, restart)
+        add_side_totals(store, restart, 1)
     finally:
         restart.unpersist()
     return store
@@ -160,6 +167,38 @@ def replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_ledger(spark)
 
 
+def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored ledger as topic records and stream them into a new, empty ledger."""
+    root = run_folder(spark, "publish")
+    published = os.path.join(root, "topic")
+    publish.write_records(publish.trade_records(tables.stored_trades(spark, data_dir)), published)
+    store = TradeTables(os.path.join(root, "tables"))
+    store.load_ledger(tables.stored_trades(spark, data_dir).limit(0))
+    q = jobs.start_pipeline(topic.export_stream(spark, published), store, os.path.join(root, "_checkpoint"),
+                            outputs="ledger", available_now=True)
+    q.awaitTermination()
+    return store.read_ledger(spark)
+
+
+def restart_without_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the job anew on the tables of an earlier run; return the overall-average table.
+
+    The earlier run leaves the per-batch tables after its last committed batch.  The new run
+    reads every partition from its first offset, as one batch, and reports a table's failed
+    write without giving up the others.
+    """
+    root = run_folder(spark, "anew")
+    done = tables.offset_log(spark, data_dir).where("committed").select("batch_id").distinct()
+    earlier = batches.assign_batches(inputs.parsed(spark, data_dir), inputs.ranges(spark, data_dir))
+    kept = ("pivot", "daily", "ranked", "overall")
+    write_batch_results(TradeTables(root), earlier.join(done, "batch_id", "left_semi"), outputs=kept)
+    anew = TradeTables(root, run=1)
+    whole = inputs.parsed(spark, data_dir).withColumn("batch_id", F.lit(0).cast("long"))
+    write_batch_results(anew, whole, outputs=kept, on_error="continue")
+    return anew.overall.read(spark, ["trade_type", "trade_date", "stock", "trade_id", "price", "quantity",
+                                     "trade_time", "avg_price_overall"])
+
+
 # Reference SQL (DuckDB) for the results of the streaming jobs above once the whole
 # topic is read: the shared trade inputs prefix followed by each job's own query.
 
@@ -203,3 +242,12 @@ SELECT p.msg_partition, p.resume_offset, p.redo_batch_id, p.redo_end - p.resume_
         WHERE m.msg_partition = p.msg_partition AND m.msg_offset >= p.redo_end) AS pending_records
 FROM plan p
 """
+
+RESTART_WITHOUT_CHECKPOINT_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT trade_type, trade_date, r.stock, r.trade_id, CAST(r.price AS DOUBLE) AS price, r.quantity, r.trade_time,
+       (SELECT CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) FROM valid) AS avg_price_overall
+FROM (SELECT trade_type, trade_date, arg_max(
+          {'stock': stock, 'trade_id': trade_id, 'price': price, 'quantity': quantity, 'trade_time': trade_time},
+          {'t': broker_ts, 'p': msg_partition, 'o': msg_offset}) AS r
+      FROM valid GROUP BY trade_type, trade_date)
+"""

@@ -62,9 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the checkpoint root."""
+    """A new folder name for one run of ``job`` under the checkpoint root; writers create it."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "tradeflow-runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    return os.path.join(root, "tradeflow-runs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -16,6 +16,18 @@ def trade_records(trades: DataFrame) -> DataFrame:
                          encode_trade_bytes().alias("msg_value"))
 
 
+def write_records(published: DataFrame, path: str, topic: str = "trades") -> None:
+    """Write the records to ``path`` with the columns of a topic export, for a stream to read.
+
+    Each writing task is a topic partition of its own.
+    """
+    place = F.monotonically_increasing_id()
+    (published.select(F.shiftright(place, 33).cast("int").alias("msg_partition"),
+                      place.bitwiseAND((1 << 33) - 1).alias("msg_offset"), F.lit(topic).alias("topic"),
+                      "msg_key", "msg_value", F.current_timestamp().alias("broker_ts"))
+     .write.parquet(path))
+
+
 def write_json_lines(published: DataFrame, path: str) -> None:
     """Append the record values to ``path`` as a folder of JSON lines."""
     published.select(F.col("msg_value").cast("string").alias("value")).write.mode("append").text(path)

@@ -12,6 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Session setting: tasks that topic records are dealt to before they are parsed.
+SCAN_PARTITIONS = "spark.tradeflow.scanPartitions"
+
 TABLES = ("trade_messages", "stored_trades", "offset_log", "symbols")
 
 
@@ -24,22 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan yields fewer partitions than that.
+def trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic records.
 
-    Parquet splits only at row-group boundaries, so a topic export written as a few
-    large row groups is read by a few tasks, and parsing its JSON payloads (the most
-    expensive step of every job) would then use a few cores.  Such a scan is
-    redistributed round-robin; a scan that already has a task per core, as any export
-    of real size has, is returned as it is, without a shuffle.
+    Parquet splits only at row-group boundaries, so an export written as a few large row
+    groups is parsed by a few tasks.  For such an export, set ``SCAN_PARTITIONS`` to deal its
+    records out over that many tasks first; by default they are read as they lie.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw topic records, spread over the cores (see ``spread``)."""
-    return spread(read_table(spark, data_dir, "trade_messages"))
+    records = read_table(spark, data_dir, "trade_messages")
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return records.repartition(int(partitions)) if partitions else records
 
 
 def stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:

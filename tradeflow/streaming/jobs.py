@@ -10,7 +10,6 @@ idempotent, so a re-run batch leaves the tables as one uninterrupted run would.
 
 from __future__ import annotations
 
-import traceback
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,14 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.dates import date_text
-from tradeflow.operators import ledger as ledger_ops
 from tradeflow.operators import records
 from tradeflow.operators.aggregates import pivot_columns
 from tradeflow.functions.means import mean_of
 from tradeflow.schema import SIDES
 from tradeflow.sources.store import KeyedTable
-from tradeflow.sources.tables import spread
-from tradeflow.streaming.tables import TradeTables, write_batch_results
+from tradeflow.streaming.tables import (BATCH_TABLES, TradeTables, add_side_totals, attempt,
+                                        write_batch_results)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -41,8 +39,8 @@ class BatchWriter:
     ``outputs`` selects ``"ledger"`` (ledger and quarantine only) or ``"all"`` tables.
     With ``side_average`` the running mean price per side is kept too, and with
     ``tap_rows`` each batch's decoded records are printed first, so one query reading
-    the topic once feeds every output.  ``on_error="continue"`` prints a failed write
-    and goes on, losing that batch's output; the default ``"fail"`` stops the query so
+    the topic once feeds every output.  ``on_error="continue"`` prints a table's
+    failed write and still writes the other tables, losing that batch's rows of the one; the default ``"fail"`` stops the query so
     a restart redoes the batch.
     """
 
@@ -58,53 +56,16 @@ class BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.tap_rows:
             records.decode_payload(batch).show(self.tap_rows, truncate=False)
-        parsed = records.parse_records(spread(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))),
+        parsed = records.parse_records(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
                                        keep=("msg_value", "batch_id")).persist()
         try:
-            if self.outputs == "ledger":
-                self._ledger_only(parsed)
-            else:
-                write_batch_results(self.tables, parsed, self.preview)
+            outputs = ("quarantine", "ledger") if self.outputs == "ledger" else BATCH_TABLES
+            write_batch_results(self.tables, parsed, self.preview, outputs, self.on_error)
             if self.side_average:
-                self._side_average(parsed, batch_id)
-        except Exception:
-            if self.on_error != "continue":
-                raise
-            traceback.print_exc()
+                attempt(lambda: add_side_totals(self.tables, parsed, batch_id), self.on_error)
         finally:
             parsed.unpersist()
 
-    def _ledger_only(self, parsed: DataFrame) -> None:
-        self.tables.quarantine.write_batches(records.rejected_records(parsed).select(
-            "batch_id", "msg_partition", "msg_offset", "broker_ts", "msg_value", "reject_reason"))
-        conformed = records.conform(records.valid_records(parsed),
-                                    keep=("batch_id", "msg_partition", "msg_offset", "broker_ts"))
-        self.tables.ledger.write_batches(ledger_ops.record_versions(conformed, extra=("batch_id",)))
-
-    def _side_average(self, parsed: DataFrame, batch_id: int) -> None:
-        """Add this batch's per-side totals to those after the previous batch; rewrite all sides.
-
-        The previous totals are read as of batch ``batch_id - 1``, so a retried batch
-        computes the same rows again instead of counting itself twice.
-        """
-        spark = parsed.sparkSession
-        table = self.tables.side_average
-        cols = ["price_sum", "priced", "trades"]
-        valid = records.valid_records(parsed)
-        now = valid.groupBy("trade_type").agg(
-            F.sum("price").cast("decimal(38,2)").alias("price_sum"), F.count("price").alias("priced"),
-            F.count(F.lit(1)).alias("trades"))
-        try:
-            before = ledger_ops.latest_by_key(table.versions(spark, upto=batch_id - 1), ["trade_type"],
-                                              ["batch_id"], cols)
-        except ValueError:
-            before = spark.createDataFrame([], now.schema)
-        merged = before.unionByName(now).groupBy("trade_type").agg(
-            *[F.sum(c).alias(c) for c in cols])
-        table.write_batch(merged.select("trade_type", F.col("price_sum").cast("decimal(38,2)").alias("price_sum"),
-                                        F.col("priced").cast("long").alias("priced"),
-                                        F.col("trades").cast("long").alias("trades")), batch_id)
-
 
 def start_pipeline(stream: DataFrame, tables: TradeTables, checkpoint: str, outputs: str = "all",
                    preview: int = 0, on_error: str = "fail", available_now: bool = False,

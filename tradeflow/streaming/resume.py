@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.operators import batches
-from tradeflow.operators.joins import broadcast_if_small
+
+
+#: Offsets of a topic partition that are counted together.
+OFFSET_BLOCK = 100_000
 
 
 def resume_plan(offset_log: DataFrame, records: DataFrame) -> DataFrame:
@@ -31,15 +34,21 @@ def resume_plan(offset_log: DataFrame, records: DataFrame) -> DataFrame:
         F.coalesce("_done_end", F.lit(0).cast("long")).alias("resume_offset"),
         "redo_batch_id",
         F.coalesce("_redo_end", F.coalesce("_done_end", F.lit(0).cast("long"))).alias("_redo_end"))
-    p = broadcast_if_small(plan).alias("p")
-    counted = (records.select("msg_partition", "msg_offset").alias("r")
-               .join(p, (F.col("p.msg_partition") == F.col("r.msg_partition"))
-                     & (F.col("r.msg_offset") >= F.col("p._redo_end")), "right")
-               .groupBy("p.msg_partition", "p.resume_offset", "p.redo_batch_id", "p._redo_end")
-               .agg(F.count("r.msg_offset").alias("pending_records")))
-    return counted.select(
+    # Offsets are dense from 0, but the records present are what counts as pending: they
+    # are grouped by blocks of offsets first, so no partition's records meet in one task.
+    block = F.floor(F.col("msg_offset") / OFFSET_BLOCK)
+    blocks = records.groupBy("msg_partition", block.alias("_block")).agg(F.count(F.lit(1)).alias("_n"))
+    cut = F.floor(F.col("_redo_end") / OFFSET_BLOCK)
+    ends = plan.select("msg_partition", cut.alias("_block"), "_redo_end")
+    edge = (records.withColumn("_block", block).join(F.broadcast(ends), ["msg_partition", "_block"])
+            .where(F.col("msg_offset") >= F.col("_redo_end"))
+            .groupBy("msg_partition").agg(F.count(F.lit(1)).alias("_edge")))
+    later = (blocks.join(ends.select("msg_partition", F.col("_block").alias("_cut")), "msg_partition")
+             .where(F.col("_block") > F.col("_cut")).groupBy("msg_partition").agg(F.sum("_n").alias("_later")))
+    pending = F.coalesce("_edge", F.lit(0).cast("long")) + F.coalesce("_later", F.lit(0).cast("long"))
+    return (plan.join(edge, "msg_partition", "left").join(later, "msg_partition", "left").select(
         "msg_partition", "resume_offset", "redo_batch_id",
-        (F.col("_redo_end") - F.col("resume_offset")).alias("redo_records"), "pending_records")
+        (F.col("_redo_end") - F.col("resume_offset")).alias("redo_records"), pending.alias("pending_records")))
 
 
 def kafka_offsets(topic: str, offsets: dict[int, int]) -> str:
