@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.words import text_blocks
+from tradeflow.llm.words import for_python
 
 #: Contractions, letters, digits, other signs (each with one space before), white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -38,7 +38,7 @@ _CUT = regex.compile(r"(?= \S)")
 _BLANK_AFTER_SPACE = [" " + chr(c) for c in range(0x3001) if chr(c).isspace()]
 _STOPS = ".,;:!?"
 #: Words remembered by a Python worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -207,52 +207,55 @@ def read_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, make) -> DataFrame:
-    schema = T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
-    kept = [f.name for f in schema.fields[:-1]]
+_ARROW = {T.BinaryType(): pa.binary(), T.StringType(): pa.string()}
+
+
+def _with_columns(df: DataFrame, source: str, added: dict[str, T.DataType], definition: str, values) -> DataFrame:
+    """``df`` with columns that ``values`` makes of a codec and the value of ``source``."""
+    shared = df.sparkSession.sparkContext.broadcast(definition)
+    fields = [f for f in df.schema.fields if f.name not in added]
+    kept = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply, arrow = make(), pa.binary() if isinstance(kind, T.BinaryType) else pa.string()
-        for big in batches:
-            for batch in text_blocks(big, source) if isinstance(kind, T.BinaryType) else [big]:
-                for start in range(0, batch.num_rows, 256):
-                    part = batch.slice(start, 256)
-                    values = part.column(part.schema.get_field_index(source)).to_pylist()
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(part.schema.get_field_index(c)) for c in kept]
-                        + [pa.array(map(apply, values), arrow)], names=[*kept, name])
+        found = codec(shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                at = part.schema.get_field_index
+                made = zip(*(values(found, v) for v in part.column(at(source)).to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(at(c)) for c in kept]
+                    + [pa.array(column, _ARROW[kind]) for column, kind in zip(made, added.values())],
+                    names=[*kept, *added])
 
-    return df.mapInArrow(run, schema)
+    schema = T.StructType([*fields, *(T.StructField(n, k) for n, k in added.items())])
+    return for_python(df).mapInArrow(run, schema)
 
 
 def encode(df: DataFrame, definition: str, text: str = "text", name: str = "token_ids") -> DataFrame:
     """``df`` with the token ids of its ``text`` column; a null text has none."""
-    shared = df.sparkSession.sparkContext.broadcast(definition)
-
-    def make():
-        found = codec(shared.value)
-        return lambda value: found.encode(value or "")
-
-    return _with_column(df, text, name, T.BinaryType(), make)
+    return _with_columns(df, text, {name: T.BinaryType()}, definition, lambda c, v: (c.encode(v or ""),))
 
 
 def decode(df: DataFrame, definition: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """``df`` with the text of its ``ids`` column; null has the empty text."""
-    shared = df.sparkSession.sparkContext.broadcast(definition)
+    return _with_columns(df, ids, {name: T.StringType()}, definition, lambda c, v: (c.decode(v or b""),))
 
-    def make():
-        found = codec(shared.value)
-        return lambda value: found.decode(value or b"")
 
-    return _with_column(df, ids, name, T.StringType(), make)
+def round_trip(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
+    """``df`` with ``token_ids`` of its texts and the texts ``decoded`` from them again."""
+
+    def both(found: Codec, value: str | None) -> tuple[bytes, str]:
+        ids = found.encode(value or "")
+        return ids, found.decode(ids)
+
+    return _with_columns(df, text, {"token_ids": T.BinaryType(), "decoded": T.StringType()}, definition, both)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and text."""
-    definition = read_definition()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    ids = encode(docs, definition).select("doc_id", "token_ids")
-    return decode(ids, definition).select(
+    return round_trip(docs, read_definition()).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.groups import dealt, grouped
 from tradeflow.llm.staging import Staging
-from tradeflow.llm.words import hash_words, mix, shingles, text_blocks
+from tradeflow.llm.words import for_python, hash_words, mix, shingles, text_blocks
 
 BANDS = 32
 #: Largest chance that a pair at the threshold shares no band.
@@ -84,7 +84,7 @@ def sketch(docs: DataFrame, words: int, rows: int) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands))],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SKETCH)
+    return for_python(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SKETCH)
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -97,7 +97,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                 [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())],
                 names=["doc_id", "hashes"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SETS)
+    return for_python(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SETS)
 
 
 def _group_links(ids: np.ndarray, probe: np.ndarray, sets: list[np.ndarray],

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.words import VISIBLE, text_blocks, text_bytes
+from tradeflow.llm.words import VISIBLE, for_python, text_blocks, text_bytes
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -270,7 +270,7 @@ def _apply(docs: DataFrame, schema: T.StructType, make) -> DataFrame:
             texts = batch.column(batch.schema.get_field_index("text"))
             yield make(batch, texts, list(spans(texts, field)))
 
-    return docs.mapInArrow(run, schema)
+    return for_python(docs).mapInArrow(run, schema)
 
 
 def find_personal_data(docs: DataFrame, name: str = "spans") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.llm.staging import Staging
-from tradeflow.llm.words import LETTERS, hash_words, mix, text_blocks
+from tradeflow.llm.words import LETTERS, for_python, hash_words, mix, text_blocks
 
 #: Labelled documents per class that are learnt from, at most.
 LEARNT = 4000
@@ -105,7 +105,7 @@ def _pairs(docs: DataFrame) -> DataFrame:
                         + [pa.array(np.full(len(at), toxic[k], np.int32))],
                         names=["before", "word", "pair", "toxic"])
 
-    return docs.select("text", F.col("toxic").cast("int")).mapInArrow(
+    return for_python(docs).select("text", F.col("toxic").cast("int")).mapInArrow(
         run, "before long, word long, pair long, toxic int")
 
 
@@ -197,7 +197,7 @@ def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
                 [batch.column(batch.schema.get_field_index(c)) for c in kept]
                 + [pa.array(shared.value.score(texts))], names=[*kept, name])
 
-    frame = docs.select(*kept)
+    frame = for_python(docs).select(*kept)
     return frame.mapInArrow(run, T.StructType([*frame.schema.fields, T.StructField(name, T.DoubleType())]))
 
 

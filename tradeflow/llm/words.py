@@ -13,9 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Texts are hashed in blocks of about this many bytes, so memory does not depend on batch size.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+
+#: Rows of text handed to a Python worker at once.
+BATCH_ROWS = 500
 
 _SEPARATORS = b" \t\n\v\f\r"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -29,6 +33,16 @@ class Words(NamedTuple):
     last: np.ndarray
 
 
+def for_python(docs: DataFrame) -> DataFrame:
+    """``docs``, to be handed to Python workers in batches that suit whole texts.
+
+    Sets the session's Arrow batch size: 10,000 long texts at once, the default, would fill a
+    worker's memory.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return docs
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit hash."""
     h = h ^ (h >> np.uint64(32))
