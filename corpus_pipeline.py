@@ -40,9 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document and whether they decode to its text."""
-    definition = bpe.read_definition()
-    encoded = bpe.decode(bpe.encode(docs, definition), definition)
-    return encoded.select(
+    return bpe.round_trip(docs, bpe.read_definition()).select(
         "doc_id", "source", "lang", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
