@@ -46,6 +46,16 @@ def test_nearest_vectors_of_small_tables_are_exact(spark):
     assert nearest.nearest(frame.limit(0), frame).count() == 0
 
 
+def test_neighbours_are_the_same_however_few_a_task_holds(spark, monkeypatch):
+    _, frame = _vectors(spark)
+    queries = frame.where("vec_id % 7 = 0")
+    whole = sorted(nearest.nearest(frame, queries).collect())
+    monkeypatch.setattr(nearest, "HELD", 20)
+    found = [(np.array([1, 1, 1, 2]), np.array([9, 4, 4, 9]), np.array([0.5, 0.5, 0.5, 0.1]))]
+    assert [x.tolist() for x in nearest._first(found, 1)] == [[1, 2], [4, 9], [0.5, 0.1]]
+    assert sorted(nearest.nearest(frame, queries).collect()) == whole
+
+
 def test_pages_come_back_from_the_archive(spark):
     pages = [(5, "http://www.a.example/x?y=1", "<p>é</p>"), (3, "http://b.example/", "<p>é</p>"), (9, None, None),
              (1, "http://[bad", ""), (4, "https://www.a.example/x?y=1", "other\r\n\r\ntext")]

@@ -80,6 +80,16 @@ def test_personal_data_keeps_pattern_spans_and_adds_others(spark):
     assert masked[0] is None and masked[2] == "é <EMAIL> <IP>, <CARD> <PHONE>"
 
 
+def test_personal_data_report_counts_and_hashes_pattern_spans(spark, tmp_path):
+    texts = [None, "ann@mail.example 192.0.2.1 192.0.2.2, 4111 1111 1111 1111", "plain words"]  # made up
+    _docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in personal_data.personal_data_spans(spark, str(tmp_path)).collect()}
+    spans = "email:0:16,ip:17:26,ip:27:36,card:38:57"
+    assert (rows[1].n_email, rows[1].n_ip, rows[1].n_card, rows[1].n_phone) == (1, 2, 1, 0)
+    assert rows[1].spans == spans and rows[1].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+    assert all((rows[k].n_email, rows[k].spans) == (0, "") for k in (0, 2))
+
+
 def test_toxicity_on_held_out_documents(spark, medium_dir):
     labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
     rows = (toxicity.toxic_documents(spark, medium_dir).where("held_out").join(labels, "doc_id")

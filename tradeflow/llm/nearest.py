@@ -32,6 +32,8 @@ SAMPLE = 20_000
 #: Share of a tree's leaves that a query visits over all trees.  High, for vectors without any
 #: structure; clustered vectors need far fewer.
 VISITED = 0.85
+#: Neighbours that a task holds before it hands them on.
+HELD = 200_000
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -108,25 +110,45 @@ def _placed(vectors: DataFrame, forest: Forest, visited: int | None) -> DataFram
             .select("vec_id", "embedding", F.lit(visited is not None).alias("probe"), F.explode("leaves").alias("leaf")))
 
 
+def _first(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest vectors of each query in ``found`` (queries, vectors, scores), each once."""
+    query, vector, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((vector, -score, query))
+    query, vector, score = query[order], vector[order], score[order]
+    new = np.ones(len(query), dtype=bool)  # a pair that met in several trees has one score, so it stands together
+    new[1:] = (query[1:] != query[:-1]) | (vector[1:] != vector[:-1])
+    query, vector, score = query[new], vector[new], score[new]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], vector[kept], score[kept]
+
+
 def _best(placed: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest vectors of each query in each part."""
+    """The ``k`` nearest vectors of each query among those that each task compares it with."""
+
+    def compared(part: pa.Table) -> tuple[np.ndarray, ...]:
+        probe, ids, rows = part["probe"].to_numpy(), part["vec_id"].to_numpy(), matrix(part["embedding"])
+        asked, given = np.flatnonzero(probe), np.flatnonzero(~probe)
+        near = rows[asked] @ rows[given].T
+        near[ids[asked][:, None] == ids[given]] = -np.inf
+        least = np.partition(near, -k, axis=1)[:, -k] if len(given) > k else np.full(len(asked), -2.0)
+        q, v = np.nonzero(near >= np.maximum(least - 1e-9, -2)[:, None])
+        q, v = asked[q], given[v]
+        exact = (rows[q] * rows[v]).sum(axis=1)  # the same for equal vectors, unlike the matrix product
+        return _first([(ids[q], ids[v], exact)], k)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for part in grouped(batches, "part"):
-            probe, ids, rows = part["probe"].to_numpy(), part["vec_id"].to_numpy(), matrix(part["embedding"])
-            asked, given = np.flatnonzero(probe), np.flatnonzero(~probe)
-            near = rows[asked] @ rows[given].T
-            near[ids[asked][:, None] == ids[given]] = -np.inf
-            least = np.partition(near, -k, axis=1)[:, -k] if len(given) > k else np.full(len(asked), -2.0)
-            q, v = np.nonzero(near >= np.maximum(least - 1e-9, -2)[:, None])
-            q, v = asked[q], given[v]
-            exact = (rows[q] * rows[v]).sum(axis=1)  # the same for equal vectors, unlike the matrix product
-            order = np.lexsort((ids[v], -exact, q))
-            q, v, exact = q[order], v[order], exact[order]
-            first = np.searchsorted(q, q)
-            kept = np.arange(len(q)) - first < k
-            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (ids[q], ids[v], exact)],
-                                             names=["query_id", "vec_id", "score"])
+            found.append(compared(part))
+            held += len(found[-1][0])
+            if held > HELD:
+                found = [_first(found, k)]
+                held = len(found[0][0])
+                if held > HELD // 2:  # too many queries to hold: later stages merge what is handed on
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, found[0])], names=["query_id", "vec_id", "score"])
+                    found, held = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _first(found, k))], names=["query_id", "vec_id", "score"])
 
     return dealt(placed, "part").mapInArrow(run, FOUND)
 
