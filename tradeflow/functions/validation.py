@@ -37,6 +37,9 @@ TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # JSON white space allowed around the object.
 JSON_SPACE = " \t\n\r"
 
+# A whole JSON number.
+NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_KINDS = ("FLOAT", "DOUBLE")
 
@@ -71,14 +74,22 @@ def payload_document(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text) & is_object_text & is_one_value, F.try_parse_json(text))
 
 
-def parse_payload(records: DataFrame, value: str = "msg_value") -> DataFrame:
+def _number_in_text(value: Column) -> Column:
+    """A VARIANT string that is one whole JSON number as that number; others unchanged."""
+    text = F.try_variant_get(value, "$", "string")
+    quoted = (F.schema_of_variant(value) == F.lit("STRING")) & text.rlike(NUMBER_PATTERN)
+    return F.when(quoted, F.try_parse_json(text)).otherwise(value)
+
+
+def parse_payload(records: DataFrame, value: str = "msg_value", numbers_in_text: bool = False) -> DataFrame:
     """``records`` plus the seven parsed trade fields and ``reject_reason``.
 
     Trade fields are null for rejected records and ``reject_reason`` is null for valid
     ones.  The work is split into successive projections (document, field values,
     field kinds, reason) so that each payload is parsed once per row: a single nested
     expression would repeat the parse in every conditional branch.  The output has
-    one row per input row.
+    one row per input row.  With ``numbers_in_text`` a price or quantity sent as a string
+    counts as the number that the string spells.
     """
     kept = [F.col(c) for c in records.columns]
     names = ("stock", "trade_id", "price", "quantity", "trade_type", "trade_date", "trade_time")
@@ -88,6 +99,8 @@ def parse_payload(records: DataFrame, value: str = "msg_value") -> DataFrame:
     docs = records.select(*kept, F.explode(F.array(payload_document(F.col(value)))).alias("_doc"))
     values = docs.select(*kept, F.col("_doc").isNull().alias("_not_json"),
                          *[F.variant_get("_doc", f"$.{n}", "variant").alias(f"_v_{n}") for n in names])
+    if numbers_in_text:
+        values = values.withColumns({c: _number_in_text(F.col(c)) for c in ("_v_price", "_v_quantity")})
     typed = values.select(
         *kept, "_not_json",
         *[F.schema_of_variant(f"_v_{n}").alias(f"_k_{n}") for n in names],

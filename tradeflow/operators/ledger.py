@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,36 @@ def apply_records(stored: DataFrame, conformed: DataFrame) -> DataFrame:
     return latest_by_key(versions, LEDGER_KEY, VERSION_ORDER, LEDGER_COLUMNS)
 
 
+def clean_ticker(stock: Column) -> Column:
+    """``stock`` in plain ASCII capitals, without white space around it."""
+    wide = "".join(map(chr, range(0xFF01, 0xFF5F)))
+    plain = "".join(chr(ord(c) - 0xFEE0) for c in wide)
+    small = "abcdefghijklmnopqrstuvwxyz"
+    text = F.translate(stock, wide + small, plain.upper() + small.upper())
+    return F.regexp_replace(text, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+
+
+def repair_tickers(stored: DataFrame, conformed: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The ledger under the tickers of ``symbols``, with ``listed``; rows that fall together merge.
+
+    A stock that is no symbol takes the symbol that its cleaned text spells, if any.  Versions
+    merge as in ``apply_records``; among stored rows alone the one already under the symbol
+    wins, then the smallest original stock.
+    """
+    versions = stored_versions(stored).unionByName(record_versions(conformed))
+    names = symbols.where(F.col("symbol").isNotNull()).select("symbol").distinct()
+    named = (versions.join(names.withColumnRenamed("symbol", "_own"), F.col("stock") == F.col("_own"), "left")
+             .withColumn("_clean", clean_ticker(F.col("stock")))
+             .join(names.withColumnRenamed("symbol", "_meant"), F.col("_clean") == F.col("_meant"), "left")
+             .withColumn("_symbol", F.coalesce("_own", "_meant")))
+    order = F.struct(-F.col("_source"), -F.unix_micros("broker_ts"), -F.col("msg_partition"), -F.col("msg_offset"),
+                     F.col("_own").isNull(), "stock")
+    return (named.groupBy(F.coalesce("_symbol", "stock").alias("_stock"), "trade_id",
+                          F.col("_symbol").isNotNull().alias("listed"))
+            .agg(F.min_by(F.struct(*TRADE_VALUES), order).alias("_winner"))
+            .select(F.col("_stock").alias("stock"), "trade_id", "_winner.*", "listed"))
+
+
 def latest_records(conformed: DataFrame) -> DataFrame:
     """The newest version of each trade among records alone, with its record identity."""
     cols = (*LEDGER_COLUMNS, "msg_partition", "msg_offset")

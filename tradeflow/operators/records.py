@@ -25,17 +25,18 @@ def decode_payload(records: DataFrame) -> DataFrame:
                           F.col("msg_value").cast("string").alias("payload"))
 
 
-def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_records(records: DataFrame, keep: tuple[str, ...] = (), numbers_in_text: bool = False) -> DataFrame:
     """Parse every record into the seven trade fields plus ``reject_reason``.
 
     One row per record, rejected ones included.  Valid records keep their text fields
     exactly as sent, ``price`` rounded half up to ``decimal(10,2)`` and ``quantity`` as
     an int; rejected records have null trade fields.  Columns named in ``keep`` (such
-    as ``msg_value`` or ``batch_id``) are carried along.
+    as ``msg_value`` or ``batch_id``) are carried along.  ``numbers_in_text`` also accepts
+    prices and quantities sent as strings.
     """
     base = records.select("msg_partition", "msg_offset", "broker_ts", *keep,
                           *([] if "msg_value" in keep else ["msg_value"]))
-    parsed = parse_payload(base)
+    parsed = parse_payload(base, numbers_in_text=numbers_in_text)
     return parsed.select("msg_partition", "msg_offset", "broker_ts", *keep, *TRADE_FIELDS,
                          "reject_reason")
 

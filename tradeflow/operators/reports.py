@@ -80,14 +80,37 @@ def price_counts(trades: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("w")))
 
 
-def _quartiles(counts: DataFrame) -> DataFrame:
-    """Exact interpolated quartiles, min, max and n per side from price counts."""
-    pct = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w"))
-    return counts.groupBy("trade_type").agg(
-        F.sum("w").cast("long").alias("n"), F.min("x").alias("min"), F.max("x").alias("max"),
-        pct.alias("_q")).select(
-        "trade_type", "n", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"), "max")
+def _quartiles(counts: DataFrame, cell: int = 1000) -> DataFrame:
+    """Exact interpolated quartiles, min, max and n per side from price counts.
+
+    Prices are counted in cells ``cell`` wide.  Running totals over a side's cells, and over
+    the prices of one cell, give every price its ranks, so no task holds all prices of a side.
+    """
+    placed = counts.withColumn("_cell", F.floor(F.col("x") / cell))
+    cells = placed.groupBy("trade_type", "_cell").agg(F.sum("w").alias("_in"))
+    side = Window.partitionBy("trade_type")
+    before = F.sum("_in").over(side.orderBy("_cell")) - F.col("_in")
+    c = cells.select("trade_type", "_cell", before.alias("_before"), F.sum("_in").over(side).alias("n")).alias("c")
+    within = F.sum("w").over(Window.partitionBy("trade_type", "_cell").orderBy("x"))
+    p = placed.withColumn("_upto", within).alias("p")
+    ranked = p.join(c, F.col("p.trade_type").eqNullSafe(F.col("c.trade_type")) & (F.col("p._cell") == F.col("c._cell"))
+                    ).select("p.trade_type", "x", "w", "n", (F.col("_before") + F.col("_upto")).alias("_upto"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("w") <= rank), F.col("x")))
+
+    ends = []
+    for k in (1, 2, 3):
+        rank = (F.col("n") - 1) * k / 4
+        ends += [at(F.floor(rank)).alias(f"_low{k}"), at(F.ceil(rank)).alias(f"_high{k}")]
+    stats = ranked.groupBy("trade_type").agg(F.max("n").alias("n"), F.min("x").alias("min"), F.max("x").alias("max"), *ends)
+
+    def quartile(k: int) -> Column:
+        part = F.pmod((F.col("n") - 1) * k, F.lit(4)) / 4
+        return F.col(f"_low{k}") * (1 - part) + F.col(f"_high{k}") * part
+
+    return stats.select("trade_type", "n", "min", quartile(1).alias("q1"), quartile(2).alias("median"),
+                        quartile(3).alias("q3"), "max")
 
 
 def price_box(trades: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tradeflow.operators import batches, per_batch
 from tradeflow.plans import inputs
 from tradeflow.session import run_folder
 from tradeflow.sources import tables
-from tradeflow.streaming.tables import BATCH_TABLES, TradeTables, write_batch_results
+from tradeflow.streaming.tables import BATCH_TABLES, TradeTables, add_side_totals, write_batch_results
 
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def replay_batches(spark: SparkSession, data_dir: str, preview: int = 0,
 
     All batches are parsed once (persisted) and each table in ``outputs`` gets one
     write holding every batch's rows; reads resolve the newest batch per key, which is
-    the table that applying the batches one after another would leave.
+    the table that applying the batches one after another would leave.  ``outputs`` may also
+    name ``side_average``, which counts all of them as its first batch.
     """
     store = TradeTables(run_folder(spark, "batch-tables"))
     if "ledger" in outputs:
@@ -67,6 +68,8 @@ def replay_batches(spark: SparkSession, data_dir: str, preview: int = 0,
         inputs.ranges(spark, data_dir)).persist()
     try:
         write_batch_results(store, parsed, preview, outputs)
+        if "side_average" in outputs:
+            add_side_totals(store, parsed, 0)
     finally:
         parsed.unpersist()
     return store

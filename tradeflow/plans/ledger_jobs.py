@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.dates import date_text
 from tradeflow.operators import aggregates, ledger, quality, ranking, reports
-from tradeflow.plans import inputs
+from tradeflow.plans import batch_jobs, inputs
+from tradeflow.schema import LEDGER_COLUMNS
 from tradeflow.session import run_folder
 from tradeflow.sources import tables
-from tradeflow.streaming.tables import TradeTables
+from tradeflow.streaming.tables import TradeTables, release_quarantined
 
 
 def avg_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +76,44 @@ def redelivered_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.redelivered(tables.stored_trades(spark, data_dir), inputs.conformed(spark, data_dir))
 
 
-def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ledger as per-batch upserts, compact it, and read the compacted table."""
-    store = TradeTables(run_folder(spark, "ledger-compaction"))
+def _ledger_in_batches(spark: SparkSession, data_dir: str, job: str) -> TradeTables:
+    """The ledger stored as the upserts of every batch."""
+    store = TradeTables(run_folder(spark, job))
     store.load_ledger(tables.stored_trades(spark, data_dir))
     conformed = inputs.conformed_in_batches(spark, data_dir)
     store.ledger.write_batches(ledger.record_versions(conformed, extra=("batch_id",)))
+    return store
+
+
+def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger as per-batch upserts, compact it, and read the compacted table."""
+    store = _ledger_in_batches(spark, data_dir, "ledger-compaction")
     store.ledger.compact(spark)
     return store.read_ledger(spark)
 
 
+def ledger_as_of_batch(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """The ledger after ``batch`` (the last committed one by default), from its stored history."""
+    store = _ledger_in_batches(spark, data_dir, "ledger-history")
+    if batch is None:
+        last = tables.offset_log(spark, data_dir).where("committed").agg(F.max("batch_id")).first()[0]
+        batch = -1 if last is None else last
+    return store.ledger.read(spark, LEDGER_COLUMNS, through=batch)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger once quarantined records with numbers sent as text are let in after all."""
+    store = batch_jobs.replay_batches(spark, data_dir, outputs=("quarantine", "ledger"))
+    release_quarantined(store, spark)
+    return store.read_ledger(spark)
+
+
+def repair_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with misspelt tickers put under their listed symbol and equal trades merged."""
+    return ledger.repair_tickers(tables.stored_trades(spark, data_dir), inputs.conformed(spark, data_dir),
+                                 tables.symbols(spark, data_dir))
+
+
 # Report datasets over the ledger.
 
 def price_total_by_date_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +203,42 @@ def stock_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEDGER_COMPACTION_SQL = inputs.TRADE_INPUTS_SQL + "SELECT * FROM ledger"
 
+LEDGER_AS_OF_BATCH_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT stock, trade_id, price, quantity, trade_type, trade_date, trade_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, trade_id
+                                 ORDER BY src DESC, broker_ts DESC, msg_partition DESC, msg_offset DESC) AS rn
+    FROM (SELECT * FROM versions WHERE src = 0
+          UNION ALL
+          SELECT stock, trade_id, price, quantity, trade_type, trade_date, trade_time, 1, broker_ts, msg_partition,
+                 msg_offset
+          FROM in_batches WHERE batch_id <= (SELECT max(batch_id) FROM offset_log WHERE committed)))
+WHERE rn = 1
+"""
+
+# The ledger as if numbers had never been put in quotes.
+QUARANTINE_REPLAY_SQL = inputs.TRADE_INPUTS_SQL.replace("try(decode(msg_value)) AS txt", r"""
+    regexp_replace(try(decode(msg_value)),
+        '"(price|quantity)"(\s*:\s*)"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"', '"\1"\2\3', 'g') AS txt
+""") + "SELECT * FROM ledger"
+
+REPAIR_TICKERS_SQL = inputs.TRADE_INPUTS_SQL + r"""
+, names AS (SELECT DISTINCT symbol FROM symbols)
+, cleaned AS (
+    SELECT *, regexp_replace(upper(array_to_string(list_transform(string_split(stock, ''), lambda c:
+                  CASE WHEN unicode(c) BETWEEN 65281 AND 65374 THEN chr(unicode(c) - 65248) ELSE c END), '')),
+              '^[\s\x{A0}\x{3000}]+|[\s\x{A0}\x{3000}]+$', '', 'g') AS clean
+    FROM versions
+), named AS (
+    SELECT c.*, coalesce(own.symbol, meant.symbol) AS symbol, own.symbol IS NULL AS respelt
+    FROM cleaned c LEFT JOIN names own ON c.stock = own.symbol LEFT JOIN names meant ON c.clean = meant.symbol
+)
+SELECT coalesce(symbol, stock) AS stock, trade_id, price, quantity, trade_type, trade_date, trade_time,
+       symbol IS NOT NULL AS listed
+FROM named
+QUALIFY row_number() OVER (PARTITION BY coalesce(symbol, stock), trade_id
+                           ORDER BY src DESC, broker_ts DESC, msg_partition DESC, msg_offset DESC, respelt, stock) = 1
+"""
+
 AVG_BY_SIDE_SQL = inputs.TRADE_INPUTS_SQL + """
 SELECT trade_type, CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_price
 FROM ledger GROUP BY trade_type

@@ -11,7 +11,7 @@ from tradeflow.operators import reports
 from tradeflow.plans import batch_jobs, inputs
 from tradeflow.plans.batch_jobs import RANK_TABLE_COLUMNS
 from tradeflow.session import run_folder
-from tradeflow.operators.aggregates import average_by
+from tradeflow.streaming.jobs import running_means
 
 
 def price_quantity_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +40,14 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored tables are built once and the ledger is persisted once; each dataset
     is written as Parquet under a fresh report folder.
     """
-    store = batch_jobs.replay_batches(spark, data_dir, outputs=("pivot", "ranked", "overall"))
+    store = batch_jobs.replay_batches(spark, data_dir, outputs=("pivot", "ranked", "overall", "side_average"))
     ledger = inputs.the_ledger(spark, data_dir).persist()
     pivot = store.pivot.read(spark, ["stock", "avg_price_buy", "avg_price_sell"])
     ranked = store.ranked.read(spark, RANK_TABLE_COLUMNS)
     overall = store.overall.read(spark, ["trade_type", "trade_date", "avg_price_overall"])
-    valid = inputs.conformed(spark, data_dir)
     datasets = {
         "price_total_by_date_side": reports.price_total_by_date_side(ledger),
-        "side_avg_series": average_by(valid, ["trade_type"]).orderBy("trade_type"),
+        "side_avg_series": running_means(store.side_average, spark, ["trade_type"]).orderBy("trade_type"),
         "price_quantity_points": reports.point_counts(ranked),
         "buy_sell_stacked": reports.stacked_series(pivot, ["stock"]),
         "side_share": reports.side_share(overall),

@@ -120,9 +120,16 @@ class KeyedTable:
             return self._tagged(spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(-1)), self.run)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
-    def read(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current row of every key."""
+    def read(self, spark: SparkSession, columns: Sequence[str] | None = None,
+             through: int | None = None) -> DataFrame:
+        """The current row of every key, or its row after batch ``through``.
+
+        Compaction keeps only each key's newest version, so batches before it can no longer
+        be read back.
+        """
         versions = self.versions(spark)
+        if through is not None:
+            versions = versions.where(F.col("batch_id") <= max(through, -1))
         cols = [c for c in (columns or versions.columns) if c not in self.key]
         if columns is None:
             cols = [c for c in cols if c != "run" and (c != "batch_id" or "batch_id" in self.order)]

@@ -6,7 +6,7 @@ import os
 import traceback
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import ledger as ledger_ops
@@ -104,6 +104,16 @@ def write_batch_results(tables: TradeTables, parsed: DataFrame, preview: int = 0
             attempt(writers[name], on_error)
 
 
+def release_quarantined(tables: TradeTables, spark: SparkSession) -> None:
+    """Validate quarantined records again, now taking numbers sent as text, and upsert those that pass.
+
+    They keep their arrival order, so they never replace a record that came later.
+    """
+    again = records.parse_records(tables.quarantine.read(spark), keep=("batch_id",), numbers_in_text=True)
+    released = records.conform(records.valid_records(again), keep=("batch_id", *ARRIVAL_ORDER))
+    tables.ledger.write_batches(ledger_ops.record_versions(released, extra=("batch_id",)))
+
+
 def attempt(write: Callable[[], None], on_error: str) -> None:
     """Run one table's write; with ``on_error="continue"`` report a failure and go on."""
     try:
