@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm.staging import Staging
+from tradeflow.llm.words import for_python
 
 #: Captures per compressed index block, and bytes after which a task begins a new archive.
 BLOCK, ARCHIVE = 1000, 1 << 30
@@ -150,7 +151,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                             [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()])
         out.close()
 
-    return (pages.select("page_id", "url", "html").join(_payload_owners(pages), "page_id")
+    return (for_python(pages).select("page_id", "url", "html").join(_payload_owners(pages), "page_id")
             .select("page_id", "url", "html", "owner").mapInArrow(run, CAPTURES))
 
 
@@ -217,7 +218,9 @@ class Archive:
 
     def records(self) -> DataFrame:
         """Every record, read back block by block."""
-        return read_captures(self.directory.repartition("first", "last", "begin"), self.folder)
+        # A given count keeps adaptive execution from merging the few, small directory rows into one task.
+        tasks = int(self.directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return read_captures(self.directory.repartition(tasks, "first", "last", "begin"), self.folder)
 
     def find(self, urls: list[str]) -> DataFrame:
         """The records of the given pages."""
