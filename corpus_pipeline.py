@@ -39,9 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document and whether they decode to its text."""
-    return bpe.round_trip(docs, bpe.read_definition()).select(
-        "doc_id", "source", "lang", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+    """Token ids of every document, whether they decode to its text, and its place in the mixture.
+
+    Stored rows come back in any order; sorted by ``slot`` and ``draw`` they are the mixture.
+    """
+    return bpe.round_trip(mixing.with_places(docs), bpe.read_definition()).select(
+        "doc_id", "source", "lang", "slot", "draw", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 

@@ -116,10 +116,14 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = B
                      + F.get("slots", (turn % F.col("share")).cast("int"))).alias("slot")))
 
 
+def with_places(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """``docs`` with ``slot`` and ``draw``: sorted by both, they are the mixture."""
+    return docs.join(mix(docs, weights).select("doc_id", "slot", "draw"), "doc_id")
+
+
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """``docs`` sorted into the mixture."""
-    order = mix(docs, weights).select("doc_id", "slot", "draw")
-    return docs.join(order, "doc_id").orderBy("slot", "draw", "doc_id").select(*docs.columns)
+    return with_places(docs, weights).orderBy("slot", "draw", "doc_id").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
