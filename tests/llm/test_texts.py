@@ -104,11 +104,36 @@ def test_toxicity_without_examples_rejects_nothing(spark):
     assert all(r.score < 0.5 for r in toxicity.score(docs, model).collect())
 
 
-def test_sources_stay_within_a_block_of_their_share():
-    share = mixing.shares({"a": 5, "b": 1.3, "c": 0.01, "d": 2})
-    slots, period = mixing.schedule(share), sum(share.values())
-    for source, n in share.items():
-        assert all(abs(sum(s <= t for s in slots[source]) - n * (t + 1) / period) < 1 for t in range(period))
+def _furthest(blocks, weights):
+    """The largest distance of a source from its share, in blocks, and the sources' block numbers."""
+    placed, owed, most, order = dict.fromkeys(blocks, 0), dict.fromkeys(blocks, 0.0), 0.0, {s: [] for s in blocks}
+    for source, block in mixing.schedule(blocks, weights):
+        placed[source] += 1
+        order[source].append(block)
+        free = 1.0  # of this slot; what a source no longer needs goes to the others
+        while free > 1e-12 and (left := [s for s in blocks if blocks[s] - owed[s] > 1e-9]):
+            total = sum(weights[s] for s in left)
+            step = min(free / total, *((blocks[s] - owed[s]) / weights[s] for s in left))
+            for s in left:
+                owed[s] += step * weights[s]
+            free -= step * total
+        most = max(most, *(abs(placed[s] - owed[s]) for s in blocks))
+    return most, order
+
+
+def test_sources_stay_within_a_block_of_their_weights():
+    sizes = {f"s{k:02}": 10_000 if k == 0 else 400 + 97 * k for k in range(20)}
+    for blocks, weights in [(sizes, {s: n ** 0.5 for s, n in sizes.items()}),
+                            ({"a": 3000, "b": 900, "c": 12, "d": 700}, {"a": 5, "b": 1.3, "c": 0.01, "d": 2})]:
+        most, order = _furthest(blocks, weights)
+        assert most < 1 + 1e-6
+        assert all(order[s] == list(range(n)) for s, n in blocks.items())
+
+
+def test_sources_without_weight_come_last():
+    order = [s for s, _ in mixing.schedule({"a": 2, "b": 1, "c": 2}, {"a": 0, "b": 0, "c": 1})]
+    assert order[:2] == ["c", "c"] and sorted(order[2:4]) == ["a", "b"] and order[4] == "a"
+    assert not list(mixing.schedule({}, {}))
 
 
 def test_mixing_places_every_document_once(spark):

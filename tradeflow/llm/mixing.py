@@ -4,73 +4,87 @@ Each source is cut into blocks of about equal size.  A source of weight w releas
 block at k / w and must place it by (k + 1) / w, counted in slots of the mixture; the released
 block with the earliest deadline takes the next slot.  At every point of the mixture each
 source is then less than one block away from its target share.  When a source runs out, the
-weights of the others are scaled up and a new phase begins, so every document is placed.
+others share its slots by their weights, so every document is placed.
 
-A schedule repeats after ``PERIOD`` slots.  Only one period per phase is worked out; the slot
-of any block follows from it by arithmetic, inside a join with a table of sources and phases.
+Releases and deadlines are exact integers and follow from the weights by arithmetic.  One task
+deals out the slots, a block at a time, and holds one entry per source.
 """
 
 from __future__ import annotations
 
 import heapq
-from math import floor
+from bisect import bisect_left
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.llm.staging import Staging
 
-#: Slots after which a schedule repeats; weights are rounded to this many parts.
-PERIOD = 1000
 #: UTF-8 bytes of text per block.
 BLOCK = 100_000
-PLAN = "source string, first long, until long, base long, share long, slots array<long>"
-
-
-def shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots per period of each source, at least one each, by largest remainders."""
-    period = max(period, len(weights))
-    total, free = sum(weights.values()), period - len(weights)
-    exact = {s: free * w / total for s, w in weights.items()}
-    out = {s: 1 + floor(x) for s, x in exact.items()}
-    rest = sorted(weights, key=lambda s: (out[s] - 1 - exact[s], s))
-    for s in rest[:period - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def schedule(share: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in one period, earliest deadline first."""
-    period = sum(share.values())
-    releases = sorted((k * period // n, -(-(k + 1) * period // n), s) for s, n in share.items() for k in range(n))
-    out: dict[str, list[int]] = {s: [] for s in share}
-    ready: list[tuple[int, str]] = []
-    at = 0
-    for slot in range(period):
-        while at < len(releases) and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        out[heapq.heappop(ready)[1]].append(slot)
-    return out
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """Rows of ``PLAN``: which blocks of a source a phase places, and where."""
-    rows, done, base = [], dict.fromkeys(blocks, 0), 0
-    left = {s: n for s, n in blocks.items() if n}
-    while left:
-        share = shares({s: weights[s] for s in left})
-        slots, period = schedule(share), sum(share.values())
-        end = min((n - 1) // share[s] * period + slots[s][(n - 1) % share[s]] + 1 for s, n in left.items())
-        for s in list(left):
-            placed = end // period * share[s] + sum(x < end % period for x in slots[s])
-            rows.append((s, done[s], done[s] + placed, base, share[s], slots[s]))
-            done[s] += placed
-            left[s] -= placed
-            if not left[s]:
-                del left[s]
-        base += end
-    return rows
+PLAN = "source string, block long, slot long"
+
+
+def _whole(weights: list[float]) -> list[int]:
+    """Integers in exactly the proportions of ``weights``."""
+    exact = [Fraction(w) for w in weights]
+    common = lcm(*(w.denominator for w in exact))
+    return [int(w * common) for w in exact]
+
+
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int]]:
+    """Source and number of the block in each slot, earliest deadline first.
+
+    Sources that weigh nothing follow, in equal shares, when all others have run out.
+    """
+    names = sorted(s for s, n in blocks.items() if n and weights[s] > 0)
+    weight = dict(zip(names, _whole([weights[s] for s in names])))
+    # Sources in the order they run out, with the blocks of those before and the weights of the rest.
+    names.sort(key=lambda s: Fraction(blocks[s], weight[s]))
+    count, share = [blocks[s] for s in names], [weight[s] for s in names]
+    gone, rest = [0], [sum(share)]
+    for n, w in zip(count, share):
+        gone.append(gone[-1] + n)
+        rest.append(rest[-1] - w)
+
+    def due(source: int, block: int) -> tuple[int, int]:
+        """The slots before and after the moment at which ``source`` is owed ``block`` blocks."""
+        out = bisect_left(range(len(names)), True, key=lambda i: count[i] * share[source] >= block * share[i])
+        whole, part = divmod(block * rest[out], share[source])
+        return gone[out] + whole, gone[out] + whole + (part > 0)
+
+    waiting = [(0, i, 0) for i in range(len(names))]
+    ready: list[tuple[int, int, int, int]] = []
+    for slot in range(gone[-1]):
+        while waiting and waiting[0][0] <= slot:
+            _, i, block = heapq.heappop(waiting)
+            following, deadline = due(i, block + 1)
+            heapq.heappush(ready, (deadline, i, block, following))
+        _, i, block, following = heapq.heappop(ready)
+        yield names[i], block
+        if block + 1 < count[i]:
+            heapq.heappush(waiting, (following, i, block + 1))
+    idle = {s: n for s, n in blocks.items() if n and not weights[s] > 0}
+    if idle:
+        yield from schedule(idle, dict.fromkeys(idle, 1))
+
+
+def _plan(sources: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """The slot of every block of ``sources`` (``source``, ``blocks``, ``size``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        target = {r["source"]: weights.get(r["source"], max(r["size"], 1) ** 0.5) for r in rows}
+        slots = enumerate(schedule({r["source"]: r["blocks"] for r in rows}, target))
+        while part := [(source, block, slot) for slot, (source, block) in islice(slots, 10_000)]:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=["source", "block", "slot"])
+
+    return sources.repartition(1).mapInArrow(run, PLAN)
 
 
 def _in_blocks(docs: DataFrame, block: int, staging: Staging) -> DataFrame:
@@ -105,15 +119,9 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = B
     """
     staging = Staging(docs.sparkSession, "mixing")
     cut = staging.keep(_in_blocks(docs, block, staging), "blocks")
-    found = cut.groupBy("source").agg(F.max("block").alias("last"), F.sum("size").alias("size")).collect()
-    target = {r["source"]: (weights or {}).get(r["source"], max(r["size"], 1) ** 0.5) for r in found}
-    plan = docs.sparkSession.createDataFrame(phases({r["source"]: r["last"] + 1 for r in found}, target), PLAN)
-    turn = F.col("block") - F.col("first")
-    inside = F.expr("block >= first and block < until")
-    return (cut.join(F.broadcast(plan), "source").where(inside)
-            .select("doc_id", "source", "size", "draw", "block",
-                    (F.col("base") + F.floor(turn / F.col("share")) * F.lit(max(PERIOD, len(target)))
-                     + F.get("slots", (turn % F.col("share")).cast("int"))).alias("slot")))
+    sources = cut.groupBy("source").agg((F.max("block") + 1).alias("blocks"), F.sum("size").alias("size"))
+    return (cut.join(_plan(sources, weights or {}), ["source", "block"])
+            .select("doc_id", "source", "size", "draw", "block", "slot"))
 
 
 def with_places(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
