@@ -147,6 +147,12 @@ def test_mixing_places_every_document_once(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_slots_of_many_sources_do_not_overlap(spark):
+    rows = [(k, "x" * 10, None, f"s{k % 1100 if k < 1100 else k % 40}", None) for k in range(1500)]
+    rows = mixing.mix(spark.createDataFrame(rows, DOCS), block=10).collect()
+    assert sorted(r.slot for r in rows) == list(range(1500))
+
+
 def test_licences_equal_a_word_scan(spark):
     texts = [None, "", "...", "Mit License", "x MIT  license, apache-license; cc by cc BY", "éapache license",
              "Licensed under the Apache License, Version 2.0.", "gnu general public gnu general public license"]
