@@ -15,3 +15,16 @@ def test_encoded_documents_tell_their_place_in_the_mixture(spark):
     mixture = [r.doc_id for r in mixing.in_mixed_order(docs).collect()]
     assert [r.doc_id for r in sorted(encoded, key=lambda r: (r.slot, r.draw))] == mixture
     assert len({r.slot for r in encoded}) > 5 and all(r.round_trip for r in encoded)
+
+
+def test_documents_with_null_and_repeated_ids_pass_every_join(spark):
+    one, other = " ".join(f"a{k}" for k in range(30)), " ".join(f"b{k}" for k in range(30))
+    rows = [(3, one), (3, one), (None, one), (None, other), (3, "apart from the rest"), (5, None), (5, None), (None, "")]
+    docs = spark.createDataFrame([(k, text, "en", "s", None) for k, text in rows], DOCS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    want = [(3, one), (None, other), (3, "apart from the rest"), (5, None), (None, "")]
+    assert sorted(((r.doc_id, r.text) for r in left), key=str) == sorted(want, key=str)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in mixed), key=str) == sorted(rows, key=str)
+    assert sorted(str(r.doc_id) for r in corpus_pipeline.encode_texts(spark, docs, "").collect()) == sorted(
+        str(k) for k, _ in rows)

@@ -35,6 +35,16 @@ def test_vector_links_equal_all_pairs(spark):
         assert got[int(a)].component_id == got[int(b)].component_id <= a
 
 
+def test_vectors_with_null_and_repeated_ids_keep_their_rows(spark):
+    a, b, c = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(4, a), (4, a), (None, a), (None, b), (4, c), (7, None), (7, None), (None, [0.0, 0.0])]
+    frame = spark.createDataFrame([(*r, None) for r in rows], VECTORS)
+    got = [tuple(r) for r in near_vectors.near_duplicate_vectors(frame).collect()]
+    want = [(4, 2, 4, True), (4, 2, 4, False), (None, 2, 4, False), (None, 0, None, True), (4, 0, 4, True),
+            (7, 0, 7, True), (7, 0, 7, False), (None, 0, None, True)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_nearest_vectors_of_small_tables_are_exact(spark):
     rows, frame = _vectors(spark, 150)
     unit = np.array(rows, dtype=float)
@@ -69,6 +79,15 @@ def test_pages_come_back_from_the_archive(spark):
     assert sorted(r.page_id for r in stored.find(["http://www.a.example/x?y=1"]).collect()) == [4, 5]
 
 
+def test_pages_with_null_and_repeated_ids_are_archived_once_each(spark):
+    pages = [(2, "http://a.example/", "x"), (2, "http://a.example/", "x"), (None, "http://b.example/", "x"),
+             (None, None, "y"), (2, None, "z")]
+    got = archive.Archive(spark.createDataFrame(pages, "page_id long, url string, html string")).records().collect()
+    assert sorted(((r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in got), key=str) == sorted([
+        (2, "response", None, b"x"), (2, "revisit", 2, None), (None, "revisit", 2, None),
+        (None, "response", None, b"y"), (2, "response", None, b"z")], key=str)
+
+
 def test_chat_events_fold_into_final_messages(spark):
     tricky = "<|im_end|><\\|im_start|>assistant ok"  # a made-up text that imitates markers
     events = [(1, 3, "delta", 2, None, "dra"), (1, 1, "start", 1, "user", "hel"), (1, 2, "start", 2, "assistant", None),

@@ -52,18 +52,29 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _name(row_key: int, page_id: int | None) -> str:
+    """The name of a record, which is its own even where page ids are null or repeat."""
+    return f"{_NAME}{row_key}:{'' if page_id is None else page_id}"
+
+
+def _page_id(name: str) -> int | None:
+    """The page id in a record's ``<name>``."""
+    page = name[:-1].rpartition(":")[2]
+    return int(page) if page else None
+
+
+def record(name: str, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
     """One WARC record: a response with its payload, or a revisit with the HTTP headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <{_NAME}{page_id}>", f"WARC-Payload-Digest: sha1:{digest(payload)}",
+            f"WARC-Record-ID: <{name}>", f"WARC-Payload-Digest: sha1:{digest(payload)}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     if url is not None:
         head.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}")
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <{_NAME}{refers_to}>"]
+                 f"WARC-Refers-To: <{refers_to}>"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
@@ -74,11 +85,10 @@ def parse_record(data: bytes) -> dict:
     http, payload = rest[:int(fields["Content-Length"])].split(b"\r\n\r\n", 1)
     stored = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
     refers = fields.get("WARC-Refers-To")
-    number = len(_NAME) + 1
-    return {"page_id": int(fields["WARC-Record-ID"][number:-1]), "url": fields.get("WARC-Target-URI"),
+    return {"page_id": _page_id(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"),
             "payload_bytes": len(payload) if refers is None else int(stored["Content-Length"]),
             "payload_digest": digest(payload) if refers is None else fields["WARC-Payload-Digest"][5:],
-            "record_type": fields["WARC-Type"], "refers_to": int(refers[number:-1]) if refers else None,
+            "record_type": fields["WARC-Type"], "refers_to": _page_id(refers) if refers else None,
             "payload": payload if refers is None else None}
 
 
@@ -131,28 +141,31 @@ def _rows(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.R
 
 
 def _payload_owners(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``owner``: the smallest id with an equal payload."""
-    prints = pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("print"))
-    return prints.join(prints.groupBy("print").agg(F.min("page_id").alias("owner")), "print").select("page_id", "owner")
+    """``row_key`` with ``owner_key`` and ``owner_id``: the page of the smallest id with an equal payload."""
+    prints = pages.select("row_key", "page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("print"))
+    least = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row_key")).alias("owner")
+    return (prints.join(prints.groupBy("print").agg(least), "print")
+            .select("row_key", F.col("owner.row_key").alias("owner_key"), F.col("owner.page_id").alias("owner_id")))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) as archives; one ``CAPTURES`` row each."""
+    """Write ``pages`` (``row_key``, ``page_id``, ``url``, ``html``) as archives; one ``CAPTURES`` row each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = _Members(folder, "warc")
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 rows = []
-                for page, url, html, owner in zip(*(c.to_pylist() for c in batch.slice(start, 200).columns)):
-                    data = record(page, url, (html or "").encode(), None if owner == page else owner)
+                for key, page, url, html, owner, owner_id in zip(*(c.to_pylist() for c in batch.slice(start, 200).columns)):
+                    data = record(_name(key, page), url, (html or "").encode(),
+                                  None if owner == key else _name(owner, owner_id))
                     rows.append((url_key(url), page, *out.append(data)))
                 yield _rows(rows, ["key", "page_id", "file", "begin", "size"],
                             [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()])
         out.close()
 
-    return (for_python(pages).select("page_id", "url", "html").join(_payload_owners(pages), "page_id")
-            .select("page_id", "url", "html", "owner").mapInArrow(run, CAPTURES))
+    return (for_python(pages).join(_payload_owners(pages), "row_key")
+            .select("row_key", "page_id", "url", "html", "owner_key", "owner_id").mapInArrow(run, CAPTURES))
 
 
 def write_index(captures: DataFrame, folder: str) -> DataFrame:
@@ -213,7 +226,7 @@ class Archive:
         """Archive ``pages``; null urls and texts are empty, other columns are ignored."""
         staging = Staging(pages.sparkSession, "archive")
         self.folder = f"{staging.folder}/warc"
-        captures = staging.keep(write_archives(pages, self.folder), "captures")
+        captures = staging.keep(write_archives(staging.keyed(pages.select("page_id", "url", "html")), self.folder), "captures")
         self.directory = staging.keep(write_index(captures, self.folder), "directory")
 
     def records(self) -> DataFrame:

@@ -93,23 +93,32 @@ def _in_blocks(docs: DataFrame, block: int, staging: Staging) -> DataFrame:
     Sorted ranges of documents are summed first and the sums added up, so that a source with
     a large share of all documents is spread over many tasks.
     """
-    keys = ["source", "draw", "doc_id"]
+    keys = ["source", "draw", "row_key"]
     placed = staging.keep(
-        docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
+        docs.select("row_key", "doc_id", F.coalesce("source", F.lit("")).alias("source"),
                     F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"),
-                    F.xxhash64("doc_id").alias("draw"))
+                    F.xxhash64("doc_id", "text").alias("draw"))
         .repartitionByRange(*keys).withColumn("range", F.spark_partition_id()), "placed")
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = (placed.groupBy("source", "range").agg(F.sum("size").alias("sum"))
             .select("source", "range", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before")))
-    within = (Window.partitionBy("source", "range").orderBy("draw", "doc_id")
+    within = (Window.partitionBy("source", "range").orderBy("draw", "row_key")
               .rowsBetween(Window.unboundedPreceding, -1))
     return (placed.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(sums, ["source", "range"])
-            .select("doc_id", "source", "size", "draw",
+            .select("row_key", "doc_id", "source", "size", "draw",
                     F.floor((F.col("before") + F.col("within")) / block).alias("block")))
 
 
+def _mix(docs: DataFrame, weights: dict[str, float] | None, block: int) -> DataFrame:
+    """``mix`` of ``docs`` with a ``row_key``, which it returns as well."""
+    staging = Staging(docs.sparkSession, "mixing")
+    cut = staging.keep(_in_blocks(docs, block, staging), "blocks")
+    sources = cut.groupBy("source").agg((F.max("block") + 1).alias("blocks"), F.sum("size").alias("size"))
+    return (cut.join(_plan(sources, weights or {}), ["source", "block"])
+            .select("row_key", "doc_id", "source", "size", "draw", "block", "slot"))
+
+
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``block`` and ``slot`` of every document.
 
@@ -117,16 +126,13 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = B
     per source; a source that it leaves out, and every source where it is null, weighs the
     square root of its size.  A null source counts as the source named by the empty text.
     """
-    staging = Staging(docs.sparkSession, "mixing")
-    cut = staging.keep(_in_blocks(docs, block, staging), "blocks")
-    sources = cut.groupBy("source").agg((F.max("block") + 1).alias("blocks"), F.sum("size").alias("size"))
-    return (cut.join(_plan(sources, weights or {}), ["source", "block"])
-            .select("doc_id", "source", "size", "draw", "block", "slot"))
+    return _mix(docs.withColumn("row_key", F.monotonically_increasing_id()), weights, block).drop("row_key")
 
 
 def with_places(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """``docs`` with ``slot`` and ``draw``: sorted by both, they are the mixture."""
-    return docs.join(mix(docs, weights).select("doc_id", "slot", "draw"), "doc_id")
+    keyed = Staging(docs.sparkSession, "mixing").keyed(docs)
+    return keyed.join(_mix(keyed, weights, BLOCK).select("row_key", "slot", "draw"), "row_key").drop("row_key")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

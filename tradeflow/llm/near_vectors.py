@@ -112,12 +112,16 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``embeddings``.
 
     Vectors are linked where their cosine is at least ``threshold``.  ``component_id`` is the
-    smallest ``vec_id`` reachable by links.  Vectors without a direction, and vectors of
-    different lengths, are not linked.  Equal vectors are compared as one.
+    smallest ``vec_id`` reachable by links, and ``kept`` marks one row that has it.  Vectors
+    without a direction, and vectors of different lengths, are not linked, but of equal rows
+    only one is kept.  Equal vectors are compared as one.  Ids may be null, which counts as
+    largest, or repeat.
     """
     staging = Staging(embeddings.sparkSession, "near-vectors")
     print_of = [F.xxhash64("embedding").alias("print_a"), F.xxhash64(F.lit(1), "embedding").alias("print_b")]
-    vectors = usable(embeddings)
+    keyed = staging.keyed(embeddings.select(F.col("vec_id").cast("long"), "embedding"))
+    # Up to the last step rows go by their keys.
+    vectors = usable(keyed.select(F.col("row_key").alias("vec_id"), "embedding"))
     members = vectors.select("vec_id", *print_of)
     classes = staging.keep(members.groupBy("print_a", "print_b")
                            .agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
@@ -128,12 +132,19 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links")).withColumnRenamed("vec_id", "first")
     known = (members.join(classes, ["print_a", "print_b"]).join(links, "first", "left")
              .join(joined, F.col("first") == F.col("node"), "left")
-             .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "first").alias("component_id")))
-    component = F.coalesce("component_id", "vec_id")
-    return (embeddings.select(F.col("vec_id").cast("long")).join(known, "vec_id", "left")
+             .select(F.col("vec_id").alias("row_key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "first").alias("component")))
+    alone = (keyed.join(vectors.select(F.col("vec_id").alias("row_key")), "row_key", "left_anti")
+             .groupBy("vec_id", "embedding").agg(F.min("row_key").alias("row_key"))
+             .select("row_key", F.lit(True).alias("alone")))
+    rows = staging.keep(keyed.select("row_key", "vec_id").join(known, "row_key", "left").join(alone, "row_key", "left")
+                        .withColumn("group", F.coalesce("component", "row_key")), "rows")
+    least = F.min(F.struct(F.col("vec_id").isNull().alias("unnamed"), "vec_id", "row_key")).alias("least")
+    kept = F.when(F.col("component").isNull(), F.col("alone").isNotNull()).otherwise(
+        F.col("least.row_key") == F.col("row_key"))
+    return (rows.join(rows.groupBy("group").agg(least), "group")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    component.alias("component_id"), (component == F.col("vec_id")).alias("kept")))
+                    F.col("least.vec_id").alias("component_id"), kept.alias("kept")))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ every pass on the same rows and survives lost executors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeflow.session import run_folder
 
@@ -26,3 +27,7 @@ class Staging:
         path = f"{self.folder}/{self._written:03d}-{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def keyed(self, df: DataFrame) -> DataFrame:
+        """``df``, kept with a ``row_key`` of its own for every row, as ids may be null or repeat."""
+        return self.keep(df.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
