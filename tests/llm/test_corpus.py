@@ -8,13 +8,33 @@ from tradeflow.llm import mixing
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def test_encoded_documents_tell_their_place_in_the_mixture(spark):
+def test_encoded_documents_tell_their_place_in_the_mixture(spark, tmp_path):
     rows = [(k, "word " * (k * 701 % 4000), "en", f"s{k % 7 % 3}", None) for k in range(120)]
     docs = spark.createDataFrame(rows, DOCS).repartition(5)
-    encoded = corpus_pipeline.encode_texts(spark, docs, "").collect()
     mixture = [r.doc_id for r in mixing.in_mixed_order(docs).collect()]
-    assert [r.doc_id for r in sorted(encoded, key=lambda r: (r.slot, r.draw))] == mixture
-    assert len({r.slot for r in encoded}) > 5 and all(r.round_trip for r in encoded)
+    assert mixture != sorted(mixture)
+    for k, stage in enumerate((corpus_pipeline.mix_sources, corpus_pipeline.encode_texts)):
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{k}")
+        docs = spark.read.parquet(f"{tmp_path}/{k}")
+    encoded = docs.collect()
+    assert [r.doc_id for r in sorted(encoded, key=lambda r: r.place)] == mixture
+    assert all(r.round_trip for r in encoded)
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["row_key", "row", "slot", "draw", "toxic_score", "spans", "decoded", "token_ids", "file", "at", "place"]
+    texts = [None, "", "some words of a text", "SOME words of a text", "mail to someone@example.org"]  # made up
+    rows = [(k, text, "en", "s", k, *[f"{k}{n}" for n in names]) for k, text in enumerate(texts)]
+    spark.createDataFrame([(0, 0, 1), (1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(rows, ", ".join([DOCS, *[f"{n} string" for n in names]])).write.parquet(f"{tmp_path}/docs")
+    for docs in (spark.read.parquet(f"{tmp_path}/docs"), spark.createDataFrame(rows, spark.read.parquet(f"{tmp_path}/docs").schema)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, docs, str(tmp_path))
+            assert kept.columns == docs.columns
+            found = {r.doc_id: r for r in kept.collect()}
+            assert set(found) >= {0, 1, 2, 4}
+            assert all(r[n] == f"{k}{n}" for k, r in found.items() for n in names)
+        assert corpus_pipeline.encode_texts(spark, docs, str(tmp_path)).count() == len(texts)
 
 
 def test_documents_with_null_and_repeated_ids_pass_every_join(spark):

@@ -222,11 +222,14 @@ def read_captures(blocks: DataFrame, folder: str, keys: list[str] | None = None)
 class Archive:
     """Archived pages with their index, in a folder that the whole cluster shares."""
 
-    def __init__(self, pages: DataFrame):
-        """Archive ``pages``; null urls and texts are empty, other columns are ignored."""
+    def __init__(self, pages: DataFrame, stored: bool = False):
+        """Archive ``pages``; null urls and texts are empty, other columns are ignored.
+
+        ``stored`` says that ``pages`` has each row of some files once, which saves a copy (see ``Staging.keyed``).
+        """
         staging = Staging(pages.sparkSession, "archive")
         self.folder = f"{staging.folder}/warc"
-        captures = staging.keep(write_archives(staging.keyed(pages.select("page_id", "url", "html")), self.folder), "captures")
+        captures = staging.keep(write_archives(staging.keyed(pages.select("page_id", "url", "html"), stored), self.folder), "captures")
         self.directory = staging.keep(write_index(captures, self.folder), "directory")
 
     def records(self) -> DataFrame:
@@ -248,4 +251,4 @@ class Archive:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its archive record tells it."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    return Archive(pages).records().drop("url", "payload")
+    return Archive(pages, stored=True).records().drop("url", "payload")

@@ -41,7 +41,7 @@ _STOPS = ".,;:!?"
 REMEMBERED = 250_000
 
 
-def _byte_of_sign() -> dict[str, int]:
+def byte_of_sign() -> dict[str, int]:
     """Vocabulary files write bytes as visible characters: visible ones as themselves, the rest
     from U+0100 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -54,7 +54,7 @@ class Codec:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        model, signs = spec["model"], _byte_of_sign()
+        model, signs = spec["model"], byte_of_sign()
         if spec.get("normalizer") or spec["pre_tokenizer"]["type"] != "ByteLevel" \
                 or spec["pre_tokenizer"]["add_prefix_space"] or model["type"] != "BPE":
             raise ValueError("only byte-level BPE without normalizer or prefix space is supported")
@@ -89,14 +89,14 @@ class Codec:
                 self._longest.setdefault(signs[:k], self._longest[signs[:k - 1]] if k > 1 else -1)
         self._entries.make_automaton()
         self._width = max(map(len, entries))
-        self._apart = _Remembered(lambda pair: self._stay_apart(*pair))
+        self._apart = Remembered(lambda pair: self._stay_apart(*pair))
         self._stops = {stop: self._encode_run(stop) for stop in _STOPS}
 
         by_id = {i: b for b, i in entries.items()} | {i: t.encode() for t, i in self.special.items()}
         pieces = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
         self._offsets = np.cumsum([0, *map(len, pieces)])
         self._bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        self._known = _Remembered(self._encode_word)
+        self._known = Remembered(self._encode_word)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves the boundary between two finished tokens.
@@ -181,7 +181,7 @@ class Codec:
         return self._bytes[at].tobytes().decode("utf-8", "replace")
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """Values of a function by argument, forgotten all at once when there are too many."""
 
     def __init__(self, function):

@@ -129,15 +129,15 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = B
     return _mix(docs.withColumn("row_key", F.monotonically_increasing_id()), weights, block).drop("row_key")
 
 
-def with_places(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` with ``slot`` and ``draw``: sorted by both, they are the mixture."""
-    keyed = Staging(docs.sparkSession, "mixing").keyed(docs)
-    return keyed.join(_mix(keyed, weights, BLOCK).select("row_key", "slot", "draw"), "row_key").drop("row_key")
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, stored: bool = False) -> DataFrame:
+    """``docs``, which may have any other columns, sorted into the mixture.
 
-
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` sorted into the mixture."""
-    return with_places(docs, weights).orderBy("slot", "draw", "doc_id").select(*docs.columns)
+    ``stored`` says that it has each row of some files once, which saves a copy (see ``Staging.keyed``).
+    """
+    keyed = Staging(docs.sparkSession, "mixing").keyed(docs.select(F.struct("*").alias("row")), stored)
+    places = _mix(keyed.select("row_key", "row.doc_id", "row.source", "row.text"), weights, BLOCK)
+    return (keyed.join(places.select("row_key", "slot", "draw"), "row_key").orderBy("slot", "draw", "row_key")
+            .select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

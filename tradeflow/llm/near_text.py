@@ -215,20 +215,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                           (component == F.col("doc_id")).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, stored: bool = False) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that with the smallest id.
 
     Ids may be null, which counts as largest, or repeat.  Of equal rows without words one stays too.
+    ``docs`` may have any other columns.  ``stored`` says that it has each row of some files once,
+    which saves a copy (see ``Staging.keyed``).
     """
-    keyed = Staging(docs.sparkSession, "distinct-text").keyed(docs)
-    found = (near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    keyed = Staging(docs.sparkSession, "distinct-text").keyed(docs.select(F.struct("*").alias("row")), stored)
+    found = (near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "row.text"))
              .select(F.col("doc_id").alias("row_key"), "component_id"))
-    wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
-    rows = keyed.select("row_key", "doc_id", F.when(wordless, F.to_json(F.struct(*docs.columns))).alias("wordless"))
+    wordless = ~F.coalesce("row.text", F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
+    rows = keyed.select("row_key", "row.doc_id", F.when(wordless, F.to_json("row")).alias("wordless"))
     group = F.when(F.col("wordless").isNull(), F.col("component_id")).alias("group")
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("least")
     kept = rows.join(found, "row_key").groupBy("wordless", group).agg(least).select("least.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ every pass on the same rows and survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.session import run_folder
@@ -28,6 +29,20 @@ class Staging:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def keyed(self, df: DataFrame) -> DataFrame:
-        """``df``, kept with a ``row_key`` of its own for every row, as ids may be null or repeat."""
+    def keyed(self, df: DataFrame, stored: bool = False) -> DataFrame:
+        """``df`` with a ``row_key`` of its own for every row, as ids may be null or repeat.
+
+        Keys ascend in the order of the rows.  The rows are written once to hold their keys, unless
+        ``stored`` says that ``df`` has each row of some files once: then the file and the position in
+        it tell them apart.  (A frame that comes from no files is written all the same.)
+        """
+        if stored:
+            try:
+                placed = df.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+            except AnalysisException:
+                placed = None
+            if placed is not None:
+                order = Window.orderBy(F.length("file"), "file")  # one row per file
+                files = self.keep(placed.select("file").distinct().withColumn("number", F.row_number().over(order)), "files")
+                return placed.join(files, "file").select(*df.columns, F.expr("shiftleft(cast(number as long), 40) | at").alias("row_key"))
         return self.keep(df.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
