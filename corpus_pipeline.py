@@ -17,13 +17,14 @@ from tradeflow.llm.staging import Staging
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity models, learnt from all labels, do not reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = toxicity.score(docs, toxicity.learn(docs, labels), "toxic_score")
-    return scored.where("toxic_score < 0.5").select(*docs.columns)
+    name = max(docs.columns, key=len) + "_score"  # longer than any column, so it is none of them
+    scored = toxicity.score(docs, toxicity.learn(docs, labels), name)
+    return scored.where(F.col(name) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    return near_text.without_near_duplicates(docs)
+    return near_text.without_near_duplicates(docs, stored=True)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,16 +35,18 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, in an order that holds every source near its target share."""
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(docs, stored=True)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, whether they decode to its text, and its place in the mixture.
 
-    Stored rows come back in any order; sorted by ``slot`` and ``draw`` they are the mixture.
+    ``docs`` is stored in the order of the mixture but read in any; sorted by ``place`` it is the mixture again.
     """
-    return bpe.round_trip(mixing.with_places(docs), bpe.read_definition()).select(
-        "doc_id", "source", "lang", "slot", "draw", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+    placed = Staging(spark, "encoding").keyed(docs.select("doc_id", "source", "lang", "text"), stored=True)
+    return bpe.round_trip(placed, bpe.read_definition()).select(
+        "doc_id", "source", "lang", F.col("row_key").alias("place"), "token_ids",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
