@@ -56,6 +56,23 @@ def test_nearest_vectors_of_small_tables_are_exact(spark):
     assert nearest.nearest(frame.limit(0), frame).count() == 0
 
 
+def test_forests_of_many_leaves_find_most_neighbours_of_each_length(spark):
+    unit = np.random.default_rng(5).normal(size=(2400, 24))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), None) for k, v in enumerate(unit)] + [(5000 + k, [1.0, float(k)], None) for k in range(4)]
+    frame = spark.createDataFrame(rows, VECTORS)
+    got = {}
+    for r in nearest.nearest(frame, frame.where("vec_id % 50 = 0")).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    hits = 0
+    for query in range(0, 2400, 50):
+        near = unit @ unit[query]
+        near[query] = -2
+        hits += len({k for _, k in got[query]} & set(np.argsort(-near)[:5].tolist()))
+    assert hits >= 0.95 * 5 * 48
+    assert sorted(got[5000]) == [(1, 5001), (2, 5002), (3, 5003)]
+
+
 def test_neighbours_are_the_same_however_few_a_task_holds(spark, monkeypatch):
     _, frame = _vectors(spark)
     queries = frame.where("vec_id % 7 = 0")

@@ -29,9 +29,9 @@ TREES = 4
 LEAF, BLOCK = 200, 2000
 #: Vectors that the trees are grown from, at most.
 SAMPLE = 20_000
-#: Share of a tree's leaves that a query visits over all trees.  High, for vectors without any
-#: structure; clustered vectors need far fewer.
-VISITED = 0.85
+#: Leaves that a query visits over all trees, in multiples of one tree's leaves.  High, for vectors
+#: without any structure; clustered vectors need far fewer.
+VISITED = 2.0
 #: Neighbours that a task holds before it hands them on.
 HELD = 200_000
 FOUND = "query_id long, vec_id long, score double"
@@ -153,30 +153,33 @@ def _best(placed: DataFrame, k: int) -> DataFrame:
     return dealt(placed, "part").mapInArrow(run, FOUND)
 
 
+def _found(vectors: DataFrame, queries: DataFrame, size: int, k: int, visited: float, staging: Staging) -> DataFrame:
+    """Neighbours among the vectors of length ``size``, from all leaves that their queries reach."""
+    vectors, queries = (v.where(F.size("embedding") == size) for v in (vectors, queries))
+    count = vectors.count()
+    rows = matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()["embedding"])
+    depth = max(0, min(round(log2(count / LEAF)) if count > LEAF else 0, int(log2(len(rows))) - 4))
+    forest = grow(rows, depth)
+    stops = TREES if depth == 0 else ceil(visited * 2 ** depth)
+    placed = staging.keep(_placed(vectors, forest, None).union(_placed(queries, forest, stops)), "leaves")
+    return _best(grid(placed, "leaf", BLOCK), k)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, visited: float = VISITED) -> DataFrame:
     """The ``k`` nearest ``vectors`` of each of ``queries``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both have ``vec_id`` and ``embedding``; a query never finds its own id.  Nearness is the
-    cosine, ties go to the smaller id.  Vectors without a direction, and those of another length
-    than most of the sample, take no part.
+    cosine, ties go to the smaller id.  Vectors without a direction take no part.  Only vectors of
+    one length can be compared, so each length has a forest of its own.
     """
     spark, staging = vectors.sparkSession, Staging(vectors.sparkSession, "nearest")
     vectors, queries = usable(vectors), usable(queries)
-    count = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
-    sizes = np.asarray(sample["embedding"].combine_chunks().value_lengths()) if count else np.zeros(0, int)
-    if not count:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = int(np.bincount(sizes).argmax())
-    rows = matrix(sample["embedding"].combine_chunks().take(pa.array(np.flatnonzero(sizes == size))))
-    depth = max(0, min(round(log2(count / LEAF)) if count > LEAF else 0, int(log2(len(rows))) - 4))
-    forest, same = grow(rows, depth), F.size("embedding") == size
-    stops = TREES if depth == 0 else ceil(visited * 2 ** depth)
-    placed = staging.keep(_placed(vectors.where(same), forest, None)
-                          .union(_placed(queries.where(same), forest, stops)), "leaves")
-    found = (_best(grid(placed, "leaf", BLOCK), k).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+    found = spark.createDataFrame([], FOUND)
+    for row in vectors.select(F.size("embedding").alias("size")).distinct().collect():
+        found = found.union(_found(vectors, queries, row["size"], k, visited, staging))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
