@@ -39,13 +39,19 @@ def pivot_average(df: DataFrame, keys: Sequence[str], on: str = "trade_type",
     return df.groupBy(*keys).agg(*pivot_columns(on, values, measure))
 
 
+def with_root(tree: DataFrame, df: DataFrame, aggregates: Sequence[Column], root: int = 3) -> DataFrame:
+    """A rollup or cube ``tree`` of ``df`` with its total, which Spark leaves out when ``df`` is empty."""
+    total = df.agg(*aggregates).withColumn("level", F.lit(root))
+    return tree.where(F.col("level") != root).unionByName(total, allowMissingColumns=True).select(*tree.columns)
+
+
 def rollup_average(df: DataFrame, keys: Sequence[str], measure: str = "price") -> DataFrame:
     """Exact means per ``keys`` and per each prefix of them, with ``level``."""
-    return df.rollup(*keys).agg(F.grouping_id().cast("int").alias("level"),
-                                exact_mean(F.col(measure)).alias("avg_price"))
+    mean = exact_mean(F.col(measure)).alias("avg_price")
+    return with_root(df.rollup(*keys).agg(F.grouping_id().cast("int").alias("level"), mean), df, [mean], 2 ** len(keys) - 1)
 
 
 def cube_average(df: DataFrame, keys: Sequence[str], measure: str = "price") -> DataFrame:
     """Exact means for every combination of ``keys`` subtotals, with ``level``."""
-    return df.cube(*keys).agg(F.grouping_id().cast("int").alias("level"),
-                              exact_mean(F.col(measure)).alias("avg_price"))
+    mean = exact_mean(F.col(measure)).alias("avg_price")
+    return with_root(df.cube(*keys).agg(F.grouping_id().cast("int").alias("level"), mean), df, [mean], 2 ** len(keys) - 1)

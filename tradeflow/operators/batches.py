@@ -5,10 +5,10 @@ for the first batch) up to its own, exclusive.  Records at or past the last logg
 offset form one final batch, numbered one past the last logged batch, per partition.
 
 Records are matched to their batch by a bucketed range join: every batch range is
-split into fixed-width offset buckets, records are keyed by ``(partition, bucket)`` and
-joined on that key, then filtered to the range.  A range yields about
-``length / BUCKET_WIDTH + 1`` rows, so the range side stays a small fraction of the
-records however many batches there are, and no partition is funnelled into one task.
+split into offset buckets, records are keyed by ``(partition, bucket)`` and joined on
+that key, then filtered to the range.  Buckets are about as wide as the batches are long,
+so a record is compared with few ranges, a range yields few rows, and no partition is
+funnelled into one task.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-BUCKET_BITS = 16  # offsets per bucket: 65,536
-
-
 def batch_ranges(offset_log: DataFrame, records: DataFrame) -> DataFrame:
     """``(batch_id, msg_partition, start_offset, end_offset, committed)`` for every batch.
 
@@ -50,13 +47,16 @@ def batch_ranges(offset_log: DataFrame, records: DataFrame) -> DataFrame:
 
 def assign_batches(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """``records`` with the ``batch_id`` whose offset range holds each record."""
-    buckets = (ranges.where(F.col("end_offset") > F.col("start_offset"))
-               .select("batch_id", "msg_partition", "start_offset", "end_offset",
-                       F.explode(F.sequence(F.shiftright("start_offset", BUCKET_BITS),
-                                            F.shiftright(F.col("end_offset") - 1, BUCKET_BITS)))
-                       .alias("_bucket")))
-    keyed = records.withColumn("_bucket", F.shiftright("msg_offset", BUCKET_BITS))
-    b = buckets.alias("b")
+    ranges = ranges.where(F.col("end_offset") > F.col("start_offset"))
+    # The mean length of the ranges, as a power of two: a range then lies in about two buckets and a
+    # bucket in about two ranges, however long the batches are.
+    length = F.avg(F.col("end_offset") - F.col("start_offset"))
+    bits = F.broadcast(ranges.agg(F.coalesce(F.ceil(F.log2(length)), F.lit(0)).cast("int").alias("_bits")))
+    b = (ranges.crossJoin(bits)
+         .select("batch_id", "msg_partition", "start_offset", "end_offset",
+                 F.explode(F.sequence(F.expr("shiftright(start_offset, _bits)"), F.expr("shiftright(end_offset - 1, _bits)")))
+                 .alias("_bucket")).alias("b"))
+    keyed = records.crossJoin(bits).withColumn("_bucket", F.expr("shiftright(msg_offset, _bits)"))
     joined = keyed.alias("r").join(
         b,
         (F.col("r.msg_partition") == F.col("b.msg_partition"))
@@ -65,7 +65,7 @@ def assign_batches(records: DataFrame, ranges: DataFrame) -> DataFrame:
         & (F.col("r.msg_offset") < F.col("b.end_offset")),
         "inner",
     )
-    return joined.select("r.*", F.col("b.batch_id").alias("batch_id")).drop("_bucket")
+    return joined.select(*[F.col(f"r.{c}") for c in records.columns], F.col("b.batch_id").alias("batch_id"))
 
 
 def batch_manifest(ranges: DataFrame, assigned: DataFrame) -> DataFrame:

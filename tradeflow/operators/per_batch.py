@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tradeflow.functions.dates import date_text
 from tradeflow.functions.means import exact_mean, mean_of
 from tradeflow.operators.aggregates import average_by, pivot_average
+from tradeflow.operators.ledger import VERSION_ORDER, latest_by_key
 from tradeflow.operators.ranking import rank_within, with_group_average
-from tradeflow.schema import ARRIVAL_ORDER
+from tradeflow.schema import ARRIVAL_ORDER, LEDGER_KEY
 
 TRADE_DETAIL = ("stock", "trade_id", "price", "quantity", "trade_date", "trade_time")
 
@@ -50,6 +51,23 @@ def side_totals(conformed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trades"))
 
 
+def side_total_changes(versions: DataFrame) -> DataFrame:
+    """What each batch adds to the ledger's ``side_totals``: its new versions less those they replace.
+
+    ``versions`` are ledger versions with ``batch_id``; stored rows carry a batch before all others.
+    """
+    newest = latest_by_key(versions, [*LEDGER_KEY, "batch_id"], VERSION_ORDER, ["price", "trade_type"])
+    newest = newest.withColumn("now", F.struct("trade_type", "price"))
+    replaced = newest.withColumn("old", F.lag("now").over(Window.partitionBy(*LEDGER_KEY).orderBy("batch_id")))
+    changes = replaced.select("batch_id", F.explode(F.array(
+        F.struct(F.col("now").alias("v"), F.lit(1).alias("n")),
+        F.struct(F.col("old").alias("v"), F.lit(-1).alias("n")))).alias("change")).where("change.v is not null")
+    return changes.groupBy("batch_id", F.col("change.v.trade_type").alias("trade_type")).agg(
+        F.sum(F.col("change.v.price") * F.col("change.n")).alias("price_sum"),
+        F.sum(F.when(F.col("change.v.price").isNotNull(), F.col("change.n"))).alias("priced"),
+        F.sum("change.n").alias("trades"))
+
+
 def running_side_average(totals: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """Running side mean after every batch, from ``side_totals`` and all batch ids.
 
@@ -58,7 +76,9 @@ def running_side_average(totals: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """
     first = totals.groupBy("trade_type").agg(F.min("batch_id").alias("_first"))
     grid = batch_ids.join(first, F.col("batch_id") >= F.col("_first")).drop("_first")
-    filled = grid.join(totals, ["batch_id", "trade_type"], "left")
+    same = (F.col("g.batch_id") == F.col("t.batch_id")) & F.col("g.trade_type").eqNullSafe(F.col("t.trade_type"))
+    filled = (grid.alias("g").join(totals.alias("t"), same, "left")
+              .select("g.batch_id", "g.trade_type", "t.price_sum", "t.priced", "t.trades"))
     w = (Window.partitionBy("trade_type").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return filled.select(

@@ -20,6 +20,10 @@ from tradeflow.functions.means import exact_mean
 from tradeflow.session import checkpoint_root
 
 
+#: Offsets that are handed to every task at most; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
+
+
 def _sort_keys(group: Sequence[str], order: Sequence[str | Column]) -> list[Column]:
     keys = [F.col(c).asc_nulls_first() for c in group]
     keys += [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
@@ -27,11 +31,11 @@ def _sort_keys(group: Sequence[str], order: Sequence[str | Column]) -> list[Colu
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
-                name: str = "rank", partitions: int | None = None) -> DataFrame:
+                name: str = "rank", partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add ``name``: 1, 2, 3 ... within each ``group`` by ``order`` (nulls first).
 
     ``order`` must make rows of a group distinct for the numbering to be
-    deterministic.  Null group values form a group of their own.
+    deterministic.  Null group values form a group of their own.  ``kind`` is the number's type.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -46,10 +50,13 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Colum
     w = (Window.partitionBy(*[F.col(c) for c in group]).orderBy("_task")
          .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_task", *group, "_first",
-                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")).checkpoint(eager=True)
+    # About one offset per task and per group.  While they are few, the sorted rows stay where they are.
+    if offsets.count() <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     offsets = offsets.alias("o")
     joined = placed.alias("p").join(offsets, _join_cond(group), "inner")
-    number = (F.col("o._before") + F.col("p._pos") - F.col("o._first") + 1).cast("int")
+    number = (F.col("o._before") + F.col("p._pos") - F.col("o._first") + 1).cast(kind)
     return joined.select(*[F.col(f"p.{c}") for c in df.columns], number.alias(name))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.means import exact_mean
+from tradeflow.operators.aggregates import with_root
 from tradeflow.operators.aggregates import pivot_average
 from tradeflow.schema import SIDES
 
@@ -196,8 +197,8 @@ def _with_parent(tree: DataFrame, value: str) -> DataFrame:
 
 def quantity_hierarchy(trades: DataFrame) -> DataFrame:
     """Total quantity by side, then stock within side, with each node's share of its parent."""
-    tree = trades.rollup("trade_type", "stock").agg(
-        F.grouping_id().cast("int").alias("level"), F.sum("quantity").cast("long").alias("quantity"))
+    total = F.sum("quantity").cast("long").alias("quantity")
+    tree = with_root(trades.rollup("trade_type", "stock").agg(F.grouping_id().cast("int").alias("level"), total), trades, [total])
     joined = _with_parent(tree, "quantity")
     share = F.when(F.col("level") < 3, F.try_divide(F.col("quantity").cast("double"), F.col("_pv")))
     return joined.select("trade_type", "stock", "level", "quantity", share.alias("share_of_parent"))
@@ -205,9 +206,28 @@ def quantity_hierarchy(trades: DataFrame) -> DataFrame:
 
 def price_hierarchy(trades: DataFrame) -> DataFrame:
     """Mean price by side, then stock within side; parents average their trades."""
-    return trades.rollup("trade_type", "stock").agg(
-        F.grouping_id().cast("int").alias("level"), F.count(F.lit(1)).alias("trades"),
-        exact_mean(F.col("price")).alias("avg_price"))
+    figures = [F.count(F.lit(1)).alias("trades"), exact_mean(F.col("price")).alias("avg_price")]
+    return with_root(trades.rollup("trade_type", "stock").agg(F.grouping_id().cast("int").alias("level"), *figures), trades, figures)
+
+
+def daily_price_sketches(trades: DataFrame, k: int = 1000) -> DataFrame:
+    """One mergeable summary of the prices of every stock and trade date, a few kilobytes each.
+
+    ``k`` sets the size of a summary and its error: about 0.3 % of the number of trades, by rank.
+    """
+    cents = (F.col("price") * 100).cast("long")
+    return trades.groupBy("stock", "trade_date").agg(F.count("price").alias("n"), F.kll_sketch_agg_bigint(cents, F.lit(k)).alias("prices"))
+
+
+def quartiles_of_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Price quartiles per stock and range (``first_date``, ``last_date``) from daily summaries alone."""
+    days = ranges.distinct().withColumn("trade_date", F.explode(F.sequence("first_date", "last_date")))
+    merged = sketches.join(days, "trade_date").groupBy("first_date", "last_date", "stock").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_bigint("prices").alias("prices"))
+    found = F.kll_sketch_get_quantile_bigint("prices", F.array(*map(F.lit, (0.25, 0.5, 0.75))))
+    return merged.withColumn("cents", found).select(
+        "first_date", "last_date", "stock", "n",
+        *[(F.col("cents")[k] / F.lit(100).cast("decimal(3,0)")).cast("decimal(10,2)").alias(name) for k, name in enumerate(("q1", "median", "q3"))])
 
 
 def price_density(trades: DataFrame, points: int = 50) -> DataFrame:

@@ -19,7 +19,7 @@ from tradeflow.session import run_folder
 from tradeflow.schema import SIDES
 from tradeflow.sources import publish, tables, topic
 from tradeflow.sources.store import KeyedTable
-from tradeflow.streaming import jobs, resume
+from tradeflow.streaming import bars, deliveries, jobs, resume
 from tradeflow.streaming.tables import TradeTables, add_side_totals, write_batch_results
 
 
@@ -180,6 +180,26 @@ def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_ledger(spark)
 
 
+def first_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of the topic, each once: copies within three days of a delivery are dropped."""
+    root = run_folder(spark, "deliveries")
+    folder = os.path.join(root, "trades")
+    deliveries.start_first_deliveries(_topic(spark, data_dir), folder, os.path.join(root, "_checkpoint"),
+                                      available_now=True).awaitTermination()
+    return spark.read.schema(deliveries.DELIVERY).parquet(folder)
+
+
+def intraday_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price bars of 15 minutes per stock, from a stream of first deliveries."""
+    root = run_folder(spark, "bars")
+    trades, stored = os.path.join(root, "trades"), os.path.join(root, "bars")
+    deliveries.start_first_deliveries(_topic(spark, data_dir), trades, os.path.join(root, "_checkpoint-trades"),
+                                      available_now=True).awaitTermination()
+    delivered = spark.readStream.schema(deliveries.DELIVERY).parquet(trades)
+    bars.start_price_bars(delivered, stored, os.path.join(root, "_checkpoint-bars"), available_now=True).awaitTermination()
+    return bars.read_bars(spark.read.schema(bars.STORED).parquet(stored))
+
+
 def restart_without_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the job anew on the tables of an earlier run; return the overall-average table.
 
@@ -226,6 +246,27 @@ FROM valid GROUP BY 1, 2
 
 INGEST_TRADE_STREAM_SQL = inputs.TRADE_INPUTS_SQL + "SELECT * FROM ledger"
 
+FIRST_DELIVERIES_STREAM_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT msg_partition, msg_offset, broker_ts, stock, trade_id, price, quantity, trade_type, trade_date, trade_time
+FROM valid
+QUALIFY coalesce(broker_ts - lag(broker_ts) OVER (
+    PARTITION BY stock, trade_id, price, quantity, trade_type, trade_date, trade_time
+    ORDER BY broker_ts, msg_partition, msg_offset) > INTERVAL 72 HOURS, true)
+"""
+
+INTRADAY_BARS_STREAM_SQL = f"""
+SELECT stock, bar_start, count(*) FILTER (NOT is_late) AS trades, coalesce(sum(quantity) FILTER (NOT is_late), 0) AS volume,
+       arg_min(price, o) FILTER (NOT is_late) AS open_price, max(price) FILTER (NOT is_late) AS high_price,
+       min(price) FILTER (NOT is_late) AS low_price, arg_max(price, o) FILTER (NOT is_late) AS close_price,
+       count(*) FILTER (is_late) AS late
+FROM (
+    SELECT *, time_bucket(INTERVAL 15 MINUTES, at) AS bar_start, {{'a': at, 'b': broker_ts, 'p': msg_partition, 'm': msg_offset}} AS o,
+           broker_ts > time_bucket(INTERVAL 15 MINUTES, at) + INTERVAL 75 MINUTES AS is_late
+    FROM (SELECT *, trade_date + CAST(trade_time AS TIME) AS at FROM ({FIRST_DELIVERIES_STREAM_SQL})
+          WHERE price IS NOT NULL AND trade_time IS NOT NULL))
+GROUP BY stock, bar_start
+"""
+
 REPLAY_FROM_EARLIEST_SQL = INGEST_TRADE_STREAM_SQL
 
 RESUME_AFTER_STOP_SQL = inputs.TRADE_INPUTS_SQL + """

@@ -66,6 +66,6 @@ def redo_batch(records: DataFrame, offset_log: DataFrame) -> DataFrame:
 def pending_after(records: DataFrame, offset_log: DataFrame) -> DataFrame:
     """Records at or past the uncommitted batch's end, read after the redo as one batch."""
     ranges = batches.batch_ranges(offset_log, records.select("msg_partition", "msg_offset"))
-    last = offset_log.agg(F.max("batch_id").alias("_last"))
+    last = offset_log.agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("_last"))
     final = ranges.crossJoin(F.broadcast(last)).where(F.col("batch_id") > F.col("_last")).drop("_last")
     return batches.assign_batches(records, final)
