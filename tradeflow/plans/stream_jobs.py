@@ -260,9 +260,9 @@ SELECT stock, bar_start, count(*) FILTER (NOT is_late) AS trades, coalesce(sum(q
        min(price) FILTER (NOT is_late) AS low_price, arg_max(price, o) FILTER (NOT is_late) AS close_price,
        count(*) FILTER (is_late) AS late
 FROM (
-    SELECT *, time_bucket(INTERVAL 15 MINUTES, at) AS bar_start, {{'a': at, 'b': broker_ts, 'p': msg_partition, 'm': msg_offset}} AS o,
-           broker_ts > time_bucket(INTERVAL 15 MINUTES, at) + INTERVAL 75 MINUTES AS is_late
-    FROM (SELECT *, trade_date + CAST(trade_time AS TIME) AS at FROM ({FIRST_DELIVERIES_STREAM_SQL})
+    SELECT *, time_bucket(INTERVAL 15 MINUTES, traded) AS bar_start, {{'a': traded, 'b': broker_ts, 'p': msg_partition, 'm': msg_offset}} AS o,
+           broker_ts > time_bucket(INTERVAL 15 MINUTES, traded) + INTERVAL 75 MINUTES AS is_late
+    FROM (SELECT *, trade_date + CAST(trade_time AS TIME) AS traded FROM ({FIRST_DELIVERIES_STREAM_SQL})
           WHERE price IS NOT NULL AND trade_time IS NOT NULL))
 GROUP BY stock, bar_start
 """

@@ -1,8 +1,9 @@
 """Price bars kept live from a stream of trades, final an hour after they end.
 
-Only unfinished bars are held in the state store.  Every micro-batch stores the bars it changed, and a
-bar leaves the state with its final row once no trade can be in time for it.  Whether a trade is late
-depends on its own arrival alone; late trades are counted next to the bar and change nothing else.
+Only unfinished bars are held in the state store, in a fixed number of buckets that are updated with
+array operations.  Every micro-batch stores the bars it changed, and a bar leaves the state with its
+final row once no trade can be in time for it.  Whether a trade is late depends on its own arrival
+alone; late trades are counted next to the bar and change nothing else.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,13 +21,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 BAR, GRACE = 900, 3600
 #: How far the trades of a micro-batch may lie behind those of earlier ones.
 DISORDER = "1 hour"
+#: Buckets of unfinished bars.  A checkpoint keeps to the number that it was begun with.
+BUCKETS = 64
 
-# Prices in cents; the order of a trade is its second, then its arrival.
-_STATE = ("trades long, volume long, open long, high long, low long, close long, "
-          "first array<long>, last array<long>")
+# Prices in cents.
 STORED = ("stock string, bar long, trades long, volume long, open long, high long, low long, close long, late long, "
           "final boolean")
-_NONE = (0, 0, None, None, None, None)
+_BAR = ["stock", "bar"]
+_COLUMNS = [f.split()[0] for f in STORED.split(", ")]
+# A trade's place in its bar: its second, then its arrival.
+_ORDER = ["second", "arrived", "msg_partition", "msg_offset"]
+_OPENED, _CLOSED = [f"{c}_opened" for c in _ORDER], [f"{c}_closed" for c in _ORDER]
 
 
 def second_of(day: Column, time: Column) -> Column:
@@ -34,40 +40,50 @@ def second_of(day: Column, time: Column) -> Column:
     return (F.unix_date(day).cast("long") * 86400 + part[0].cast("long") * 3600 + part[1].cast("long") * 60 + part[2].cast("long"))
 
 
-def extend(bar: tuple | None, trades: pd.DataFrame) -> tuple:
-    """``bar`` (a ``_STATE`` row) after more ``trades``."""
-    order = ["second", "arrived", "msg_partition", "msg_offset"]
-    line = trades.sort_values(order)
-    first, last = ([int(x) for x in line.iloc[k][order]] for k in (0, -1))
-    cents = line["cents"].astype("int64")
-    found = (len(line), int(line["quantity"].fillna(0).sum()), int(cents.iloc[0]), int(cents.max()), int(cents.min()),
-             int(cents.iloc[-1]), first, last)
-    if bar is None:
-        return found
-    head, tail = min(bar, found, key=lambda b: list(b[6])), max(bar, found, key=lambda b: list(b[7]))
-    return (bar[0] + found[0], bar[1] + found[1], head[2], max(bar[3], found[3]), min(bar[4], found[4]), tail[5], head[6], tail[7])
+def merge(parts: pd.DataFrame) -> pd.DataFrame:
+    """One row per bar from ``parts`` of bars, each with the places of its first and last trade."""
+    bars = parts.groupby(_BAR).agg({"trades": "sum", "volume": "sum", "high": "max", "low": "min"})
+    opened = parts.sort_values(_OPENED).drop_duplicates(_BAR).set_index(_BAR)[["open", *_OPENED]]
+    closed = parts.sort_values(_CLOSED).drop_duplicates(_BAR, keep="last").set_index(_BAR)[["close", *_CLOSED]]
+    return bars.join(opened).join(closed).reset_index()
 
 
-def price_bars(trades: DataFrame, bar: int = BAR, grace: int = GRACE) -> DataFrame:
+def _as_parts(trades: pd.DataFrame) -> pd.DataFrame:
+    """Each trade as a bar of its own."""
+    cents = {name: trades["cents"] for name in ("open", "high", "low", "close")}
+    places = {f"{c}_{end}": trades[c] for c in _ORDER for end in ("opened", "closed")}
+    return trades[_BAR].assign(trades=1, volume=trades["quantity"].fillna(0).astype("int64"), **cents, **places)
+
+
+def price_bars(trades: DataFrame, bar: int = BAR, grace: int = GRACE, buckets: int = BUCKETS) -> DataFrame:
     """Changes of the bars of a stream of conformed ``trades``, as ``STORED`` rows for ``read_bars``."""
 
     def run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stock, start = key
-        closed, late = state.hasTimedOut, 0
-        held = tuple(state.get) if state.exists else None
-        if closed:
-            state.remove()
-        else:
+        held = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
+        if not state.hasTimedOut:
             rows = pd.concat(list(parts), ignore_index=True)
-            late = int(rows["late"].sum())
-            if late < len(rows):
-                held = extend(held, rows[~rows["late"]])
-                state.update(held)
+            late = rows[rows["late"]].groupby(_BAR, as_index=False).agg(late=("late", "sum"))
+            yield late.assign(final=False).reindex(columns=_COLUMNS)
+            if not rows["late"].all():
+                new = merge(_as_parts(rows[~rows["late"]]))
+                held = new if held is None else merge(pd.concat([held, new]))
+                changed = held.merge(new[_BAR], on=_BAR)
+                yield changed.assign(late=0, final=False)[_COLUMNS]
+        if held is None:
+            return
+        over = (held["bar"] + bar + grace) * 1000 < state.getCurrentWatermarkMs()
+        yield held[over].assign(late=0, final=True)[_COLUMNS]
+        held = held[~over]
+        if held.empty:
             if state.exists:
-                state.setTimeoutTimestamp(max((start + bar + grace) * 1000, state.getCurrentWatermarkMs()) + 1)
-        yield pd.DataFrame([(stock, start, *(held or _NONE)[:6], late, closed)],
-                           columns=[f.split()[0] for f in STORED.split(", ")]).astype(
-                               {c: "Int64" for c in ("open", "high", "low", "close")})
+                state.remove()
+            return
+        table = pa.Table.from_pandas(held, preserve_index=False)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table)
+        state.update((sink.getvalue().to_pybytes(),))
+        state.setTimeoutTimestamp(max(int(held["bar"].min() + bar + grace) * 1000, state.getCurrentWatermarkMs()) + 1)
 
     second = second_of(F.col("trade_date"), F.col("trade_time"))
     start = (F.floor(second / bar) * bar).cast("long")
@@ -75,8 +91,9 @@ def price_bars(trades: DataFrame, bar: int = BAR, grace: int = GRACE) -> DataFra
     timed = (trades.where("price is not null and trade_time is not null").withWatermark("broker_ts", DISORDER)
              .select("broker_ts", "stock", start.alias("bar"), second.alias("second"), arrived.alias("arrived"), "msg_partition",
                      "msg_offset", (F.col("price") * 100).cast("long").alias("cents"), "quantity",
-                     (arrived > (start + bar + grace) * 1_000_000).alias("late")))
-    return timed.groupBy("stock", "bar").applyInPandasWithState(run, STORED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+                     (arrived > (start + bar + grace) * 1_000_000).alias("late"))
+             .withColumn("bucket", F.pmod(F.xxhash64("stock", "bar"), F.lit(buckets))))
+    return timed.groupBy("bucket").applyInPandasWithState(run, STORED, "bars binary", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_price_bars(trades: DataFrame, folder: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -92,5 +109,6 @@ def read_bars(stored: DataFrame) -> DataFrame:
              for name in ("open", "high", "low", "close")}
     newest = F.max_by(F.struct("trades", "volume", "open", "high", "low", "close"), "trades").alias("newest")
     return (stored.groupBy("stock", "bar").agg(newest, F.sum("late").alias("late"))
-            .select("stock", F.timestamp_seconds("bar").alias("bar_start"), "newest.trades", "newest.volume",
+            .select("stock", F.timestamp_seconds("bar").alias("bar_start"),
+                    *[F.coalesce(f"newest.{c}", F.lit(0)).cast("long").alias(c) for c in ("trades", "volume")],
                     *[c.alias(name) for name, c in price.items()], "late"))
