@@ -188,13 +188,13 @@ def link_counts(tokenised: DataFrame) -> DataFrame:
 
 
 def _judged(rows: DataFrame, first: bytes, second: bytes) -> DataFrame:
-    """The alignment of each document, from rows that come block by block, the block's windows first."""
+    """The alignment of each document, from rows that come block by block: counts of links, windows, documents."""
     shared = rows.sparkSession.sparkContext.broadcast((first, second))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = [vocabulary(k, v).entries for k, v in zip((ByteVocabulary, PieceVocabulary), shared.value)]
         aligner, signs = Aligner(*entries), [f"{i}{sign}" for i in range(max(map(len, entries))) for sign in ",|;"]
-        texts, figures = [], np.zeros((0, 4), dtype=np.int64)
+        links, texts, figures = None, [], np.zeros((0, 4), dtype=np.int64)
 
         def judged(row: dict[str, np.ndarray], links: pa.StructArray) -> tuple[list[str], np.ndarray]:
             windows = Windows(row["a"], row["b"], row["size_a"], row["size_b"])
@@ -213,8 +213,9 @@ def _judged(rows: DataFrame, first: bytes, second: bytes) -> DataFrame:
             out, column = [], {name: batch.column(k) for k, name in enumerate(batch.schema.names)}
             for k in range(batch.num_rows):
                 if column["links"][k].is_valid:
-                    texts, figures = judged({c: column[c][k].values.to_numpy() for c in ("a", "b", "size_a", "size_b")},
-                                            column["links"][k].values)
+                    links = column["links"][k].values
+                elif column["a"][k].is_valid:
+                    texts, figures = judged({c: column[c][k].values.to_numpy() for c in ("a", "b", "size_a", "size_b")}, links)
                 else:
                     codes = column["codes"][k].values.to_numpy()
                     sums = figures[codes].sum(axis=0).tolist() if len(codes) else [0] * 4
@@ -237,13 +238,12 @@ def align(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
     Ids may be null or repeat; other columns are ignored.
     """
     staging = Staging(docs.sparkSession, "alignment")
-    tokenised = staging.keep(tokens(docs, first, second), "tokens")
+    tokenised = staging.keep(tokens(docs, first, second), "tokens", "zstd")
     counts = staging.keep(link_counts(tokenised), "counts")
-    blocks = tokenised.where("pairs is not null").select("block", "a", "b", "size_a", "size_b", "pairs")
-    own = (blocks.select("block", F.explode("pairs").alias("pair")).join(counts, "pair").groupBy("block")
-           .agg(F.collect_list(F.struct("pair", "count", "best")).alias("links")))
-    rows = (tokenised.where("pairs is null").select("block", F.lit(1).alias("turn"), "doc_id", "n_a", "n_b", "codes")
-            .unionByName(blocks.drop("pairs").join(own, "block").withColumn("turn", F.lit(0)), allowMissingColumns=True))
+    links = (tokenised.select("block", F.explode("pairs").alias("pair")).join(counts, "pair").groupBy("block")
+             .agg(F.collect_list(F.struct("pair", "count", "best")).alias("links")))
+    rows = (tokenised.drop("pairs", "counts").withColumn("turn", F.when(F.col("a").isNull(), 2).otherwise(1))
+            .unionByName(links.withColumn("turn", F.lit(0)), allowMissingColumns=True))
     return _judged(dealt(rows, "block", "turn"), first, second)
 
 

@@ -22,11 +22,11 @@ class Staging:
         self.folder = run_folder(spark, job)
         self._written = 0
 
-    def keep(self, df: DataFrame, name: str = "part") -> DataFrame:
+    def keep(self, df: DataFrame, name: str = "part", compression: str = "snappy") -> DataFrame:
         """Write ``df`` and return it as read back from the shared folder."""
         self._written += 1
         path = f"{self.folder}/{self._written:03d}-{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def keyed(self, df: DataFrame, stored: bool = False) -> DataFrame:
