@@ -19,7 +19,7 @@ from tradeflow.session import run_folder
 from tradeflow.schema import SIDES
 from tradeflow.sources import publish, tables, topic
 from tradeflow.sources.store import KeyedTable
-from tradeflow.streaming import bars, deliveries, jobs, resume
+from tradeflow.streaming import bars, bursts, deliveries, jobs, resume, silence
 from tradeflow.streaming.tables import TradeTables, add_side_totals, write_batch_results
 
 
@@ -189,17 +189,48 @@ def first_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(deliveries.DELIVERY).parquet(folder)
 
 
+def _delivered(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """A stream of the topic's first deliveries, which are stored under ``root``."""
+    trades = os.path.join(root, "trades")
+    deliveries.start_first_deliveries(_topic(spark, data_dir), trades, os.path.join(root, "_checkpoint-trades"),
+                                      available_now=True).awaitTermination()
+    return spark.readStream.schema(deliveries.DELIVERY).parquet(trades)
+
+
 def intraday_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price bars of 15 minutes per stock, from a stream of first deliveries."""
     root = run_folder(spark, "bars")
-    trades, stored = os.path.join(root, "trades"), os.path.join(root, "bars")
-    deliveries.start_first_deliveries(_topic(spark, data_dir), trades, os.path.join(root, "_checkpoint-trades"),
-                                      available_now=True).awaitTermination()
-    delivered = spark.readStream.schema(deliveries.DELIVERY).parquet(trades)
-    bars.start_price_bars(delivered, stored, os.path.join(root, "_checkpoint-bars"), available_now=True).awaitTermination()
+    stored = os.path.join(root, "bars")
+    bars.start_price_bars(_delivered(spark, data_dir, root), stored, os.path.join(root, "_checkpoint-bars"),
+                          available_now=True).awaitTermination()
     return bars.read_bars(spark.read.schema(bars.STORED).parquet(stored))
 
 
+def trading_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of trading in a stock without a pause of 10 minutes, from a stream of first deliveries."""
+    root = run_folder(spark, "bursts")
+    stored, checkpoint = os.path.join(root, "bursts"), os.path.join(root, "_checkpoint-bursts")
+    bursts.start_trading_bursts(_delivered(spark, data_dir, root), stored, checkpoint, available_now=True).awaitTermination()
+    return bursts.read_bursts(spark, stored, checkpoint)
+
+
+def wash_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buys and sells that may cancel each other out: one stock and quantity, nearly one price, within 5 minutes."""
+    root = run_folder(spark, "wash-trades")
+    stored = os.path.join(root, "pairs")
+    trades = _delivered(spark, data_dir, root)
+    bursts.start_wash_trades(trades, trades, stored, os.path.join(root, "_checkpoint-pairs"), available_now=True).awaitTermination()
+    return spark.read.schema(bursts.WASH_TRADE).parquet(stored)
+
+
+def silent_stocks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of over 4 hours per stock, each reported once it has lasted that long."""
+    root = run_folder(spark, "silences")
+    stored = os.path.join(root, "reports")
+    silence.start_silences(_topic(spark, data_dir), stored, os.path.join(root, "_checkpoint"), available_now=True).awaitTermination()
+    return silence.read_silences(spark.read.schema(silence.REPORT).parquet(stored))
+
+
 def restart_without_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the job anew on the tables of an earlier run; return the overall-average table.
 
@@ -267,6 +298,36 @@ FROM (
 GROUP BY stock, bar_start
 """
 
+_REPORTED_IN_TIME_SQL = f"""
+SELECT * FROM (SELECT *, trade_date + CAST(trade_time AS TIME) AS traded FROM ({FIRST_DELIVERIES_STREAM_SQL}) WHERE trade_time IS NOT NULL)
+WHERE broker_ts BETWEEN traded AND traded + INTERVAL 1 DAY
+"""
+
+TRADING_BURSTS_STREAM_SQL = f"""
+SELECT stock, min(traded) AS burst_start, max(traded) AS burst_end, count(*) AS trades, coalesce(sum(quantity), 0) AS volume
+FROM (SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY stock ORDER BY traded, msg_partition, msg_offset) AS burst
+      FROM (SELECT *, coalesce(traded - lag(traded) OVER (PARTITION BY stock ORDER BY traded, msg_partition, msg_offset)
+                               >= INTERVAL 10 MINUTES, true) AS fresh
+            FROM ({_REPORTED_IN_TIME_SQL})))
+GROUP BY stock, burst
+"""
+
+WASH_TRADES_STREAM_SQL = f"""
+WITH t AS MATERIALIZED (SELECT * FROM ({_REPORTED_IN_TIME_SQL}) WHERE price IS NOT NULL AND quantity > 0)
+SELECT b.msg_partition AS buy_partition, b.msg_offset AS buy_offset, s.msg_partition AS sell_partition, s.msg_offset AS sell_offset,
+       b.stock, b.quantity, b.trade_id AS buy_id, s.trade_id AS sell_id, b.price AS buy_price, s.price AS sell_price,
+       b.traded AS buy_time, s.traded AS sell_time
+FROM t b JOIN t s ON b.stock = s.stock AND b.quantity = s.quantity AND b.trade_id <> s.trade_id
+WHERE b.trade_type = 'buy' AND s.trade_type = 'sell' AND abs(epoch(b.traded) - epoch(s.traded)) <= 300
+  AND abs(b.price - s.price) * 20 <= abs(b.price)
+"""
+
+SILENT_STOCKS_STREAM_SQL = inputs.TRADE_INPUTS_SQL + """
+SELECT stock, broker_ts AS last_ts, next_ts AS resumed_ts
+FROM (SELECT stock, broker_ts, lead(broker_ts) OVER (PARTITION BY stock ORDER BY broker_ts) AS next_ts FROM valid)
+WHERE coalesce(next_ts, (SELECT max(broker_ts) FROM trade_messages)) - broker_ts > INTERVAL 4 HOURS
+"""
+
 REPLAY_FROM_EARLIEST_SQL = INGEST_TRADE_STREAM_SQL
 
 RESUME_AFTER_STOP_SQL = inputs.TRADE_INPUTS_SQL + """
