@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from tradeflow.llm import alignment, packing
+from tradeflow.llm import alignment, packing, vocabularies
 from tradeflow.llm.vocabularies import PieceVocabulary, WordVocabulary, byte_of_sign, read_vocabulary
 
 TEXTS = [None, "", " ", "It's a THING, isn't it?", "don't  we'll\n\n99 x'something!'s", "Äpfel und Öl — „gut“", "中文 é ÇA İ",
@@ -125,3 +125,12 @@ def test_alignment_equals_a_comparison_byte_by_byte(spark, monkeypatch):
         assert (r.n_best, r.count_sum) == (sum(counts[p] == most[p[1]] for p in pairs), sum(counts[p] for p in pairs))
     assert want[9][0] == 0 and want[3][0] > 0  # the mark that stands for a space cannot be spelt
     assert alignment.align(_frame(spark).limit(0), read_vocabulary("byte_bpe_50k.json"), read_vocabulary("piece_bpe_32k.model")).count() == 0
+
+
+def test_remembered_words_change_no_tokens(monkeypatch):
+    monkeypatch.setattr(vocabularies, "WORD_MEMORY", 50)
+    pieces = PieceVocabulary(read_vocabulary("piece_bpe_32k.model"))
+    texts = [*(t or "" for t in TEXTS), "a  b", " a", "a ", " ", "a\n b\t c", "x▁ y", "long " * 500, "w" * 300]
+    for part in (texts, texts[::-1], []):
+        want = pieces._coder.encode(part, num_threads=1)
+        assert [ids.tolist() for ids in pieces.encode(part)] == want

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,10 @@ from tradeflow.llm.bpe import PIECES, Remembered, byte_of_sign
 
 #: Stands for the end of a word in vocabulary entries.
 _END = "\0"
+#: Stands for a space in sentencepiece models.
+_MARK = "\u2581"
+#: Characters of words whose token ids a worker remembers.
+WORD_MEMORY = 4_000_000
 _SPACE, _LETTER, _DIGIT, _SIGN, _UNUSUAL = range(5)
 
 
@@ -100,13 +105,29 @@ class PieceVocabulary:
 
     def __init__(self, model: bytes):
         self._coder = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(self._coder.get_piece_size())
-        self.entries = [bytes([int(self._coder.id_to_piece(i)[3:-1], 16)]) if self._coder.is_byte(i)
-                        else self._coder.id_to_piece(i).replace("▁", " ").encode() for i in ids]
+        pieces = [self._coder.id_to_piece(i) for i in range(self._coder.get_piece_size())]
+        self.entries = [bytes([int(p[3:-1], 16)]) if self._coder.is_byte(i) else p.replace(_MARK, " ").encode()
+                        for i, p in enumerate(pieces)]
+        self._joins_words = any(_MARK in p[1:] and p.strip(_MARK) for p in pieces)
+        self._known: dict[str, bytes] = {}
+        self._held = 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text, to which the model adds a space in front."""
-        return [np.array(ids, dtype=np.int32) for ids in self._coder.encode(texts, num_threads=1)]
+        """Token ids of each text, to which the model adds a space in front.
+
+        No token joins two words, so each word is encoded once and remembered.  Texts where spaces follow
+        each other, which have tokens of their own, go to the library whole.
+        """
+        words = [t.split(" ") for t in texts]
+        whole = [self._joins_words or "" in parts or _MARK in t for t, parts in zip(texts, words)]
+        if self._held > WORD_MEMORY:
+            self._known, self._held = {}, 0
+        new = list(set().union(*(parts for parts, odd in zip(words, whole) if not odd)).difference(self._known))
+        self._held += sum(map(len, new))
+        self._known.update(zip(new, (array("i", ids).tobytes() for ids in self._coder.encode(new, num_threads=1))))
+        return [np.array(self._coder.encode(t), dtype=np.int32) if odd
+                else np.frombuffer(b"".join(map(self._known.__getitem__, parts)), dtype=np.int32)
+                for t, parts, odd in zip(texts, words, whole)]
 
 
 class WordVocabulary:
