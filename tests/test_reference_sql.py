@@ -11,14 +11,14 @@ import os
 import pytest
 
 from oracle import compare
-from tradeflow.plans import batch_jobs, ledger_jobs, record_jobs, report_jobs, stream_jobs, timeline_jobs
+from tradeflow.plans import batch_jobs, ledger_jobs, record_jobs, report_jobs, service_jobs, stream_jobs, timeline_jobs
 
 ORDERED = {"side_avg_series", "ranked_in_key_order"}
 
 
 def _pairs():
     out = []
-    for module in (record_jobs, ledger_jobs, batch_jobs, report_jobs, stream_jobs, timeline_jobs):
+    for module in (record_jobs, ledger_jobs, batch_jobs, report_jobs, service_jobs, stream_jobs, timeline_jobs):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and hasattr(module, name[:-4].lower()):
                 out.append(pytest.param(getattr(module, name[:-4].lower()), getattr(module, name),

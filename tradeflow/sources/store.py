@@ -1,4 +1,4 @@
-"""Keyed result tables on plain Parquet.
+"""Keyed result tables on plain files, Parquet unless told otherwise.
 
 A keyed table keeps one current row per key, like a primary-key table that every
 write upserts into.  It is stored as
@@ -58,7 +58,8 @@ class KeyedTable:
 
     ``order`` defaults to the run and batch, so a later batch replaces a key's row whole.
     ``run`` is the run that writes are tagged with.  ``schema`` describes a table that no
-    batch has reached yet.
+    batch has reached yet.  ``format`` and ``options`` say how its rows are stored: in any file format of
+    Spark's that keeps column types.
     """
 
     def __init__(self, path: str, key: Sequence[str], order: Sequence[str] = ("run", "batch_id"),
@@ -68,6 +69,14 @@ class KeyedTable:
         self.order = tuple(order)
         self.schema = schema
         self.run = run
+        self.format = "parquet"
+        self.options: dict[str, str] = {}
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        df.write.format(self.format).options(**self.options).mode("errorifexists").save(path)
+
+    def _load(self, spark: SparkSession, *paths: str) -> DataFrame:
+        return spark.read.format(self.format).options(**self.options).load(list(paths))
 
     @property
     def segments_path(self) -> str:
@@ -79,7 +88,7 @@ class KeyedTable:
 
     def write_batches(self, df: DataFrame) -> None:
         """Upsert rows of many batches at once; ``df`` carries ``batch_id``."""
-        self._tagged(df, self.run).write.mode("errorifexists").parquet(os.path.join(self.segments_path, _token()))
+        self._save(self._tagged(df, self.run), os.path.join(self.segments_path, _token()))
 
     @staticmethod
     def _tagged(df: DataFrame, run: int) -> DataFrame:
@@ -93,7 +102,7 @@ class KeyedTable:
         token = _token()
         if "batch_id" not in df.columns:
             df = df.withColumn("batch_id", F.lit(-1))
-        self._tagged(df, -1).write.mode("errorifexists").parquet(os.path.join(self.path, "bases", token))
+        self._save(self._tagged(df, -1), os.path.join(self.path, "bases", token))
         pointer = spark.createDataFrame([(token, list(includes))], "base string, includes array<string>")
         pointer.coalesce(1).write.parquet(os.path.join(self.path, "pointer", token))
 
@@ -111,9 +120,9 @@ class KeyedTable:
         if segments is None:
             segments = _folders(spark, self.segments_path)
         paths = [os.path.join(self.segments_path, s) for s in segments if s not in included]
-        parts = [spark.read.parquet(os.path.join(self.path, "bases", token))] if token is not None else []
+        parts = [self._load(spark, os.path.join(self.path, "bases", token))] if token is not None else []
         if paths:
-            parts.append(spark.read.parquet(*paths))
+            parts.append(self._load(spark, *paths))
         if not parts:
             if self.schema is None:
                 raise ValueError(f"keyed table {self.path} is empty and has no schema")
