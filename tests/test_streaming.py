@@ -102,6 +102,30 @@ def test_one_query_feeds_every_table(spark, small_dir, topic_dir):
     assert streamed.exceptAll(direct).count() == 0 and direct.exceptAll(streamed).count() == 0
 
 
+def test_tap_sends_only_printed_records_to_the_driver(spark, capfd):
+    folder = tempfile.mkdtemp(prefix="tap-")
+    source = os.path.join(folder, "topic")
+    # Made-up payloads of 8 MB in all, while the driver accepts 2 MB.
+    (spark.range(0, 800, 1, 4).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), F.lit("t").alias("topic"),
+        F.lit(None).cast("binary").alias("msg_key"),
+        F.encode(F.repeat(F.uuid(), 280), "UTF-8").alias("msg_value"), F.current_timestamp().alias("broker_ts"))
+     .write.parquet(source))
+    table = KeyedTable(os.path.join(folder, "kept"), ["msg_partition", "msg_offset"])
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "2m")
+    try:
+        jobs.start_tap(_stream(spark, source), 2, os.path.join(folder, "_checkpoint"), available_now=True,
+                       table=table).awaitTermination()
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    assert "Batch: 0" in capfd.readouterr().out
+    kept = table.versions(spark).select("msg_offset", "payload")
+    sent = spark.read.parquet(source).select("msg_offset", F.col("msg_value").cast("string"))
+    assert kept.count() == 800 and kept.exceptAll(sent).count() == 0
+
+
 def test_restart_leaves_tables_as_one_run(spark, small_dir):
     from tradeflow.plans import batch_jobs, stream_jobs
     resumed = stream_jobs.resume_tables(spark, small_dir)

@@ -124,11 +124,28 @@ def running_means(table: KeyedTable, spark, keys: Sequence[str], pivot: bool = F
     return t.select(*keys, "trades", mean_of(F.col("price_sum"), F.col("priced")).alias("avg_price"))
 
 
+class TapWriter:
+    """``foreachBatch`` callback printing the first ``rows`` decoded records of each micro-batch, untruncated.
+
+    With a ``table`` all of them are stored there first, so only the printed rows reach the driver.
+    """
+
+    def __init__(self, rows: int = 20, table: KeyedTable | None = None):
+        self.rows = rows
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        decoded = records.decode_payload(batch)
+        if self.table is not None:
+            self.table.write_batch(decoded, batch_id)
+        print(f"Batch: {batch_id}")
+        decoded.show(self.rows, truncate=False)
+
+
 def start_tap(stream: DataFrame, rows: int = 20, checkpoint: str | None = None,
-              available_now: bool = False) -> StreamingQuery:
-    """Print every micro-batch's decoded records to the console, untruncated."""
-    writer = (records.decode_payload(stream).writeStream.format("console")
-              .option("truncate", "false").option("numRows", str(rows)))
+              available_now: bool = False, table: KeyedTable | None = None) -> StreamingQuery:
+    """Print every micro-batch's decoded records to the console, untruncated, and keep them all in ``table``."""
+    writer = stream.writeStream.foreachBatch(TapWriter(rows, table))
     if checkpoint is None:
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
