@@ -24,3 +24,11 @@ def test_mean_leaves_the_rows_of_a_large_group_in_place(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_only_rejected_records_keep_their_payload(spark, small_dir):
+    raw = tables.trade_messages(spark, small_dir)
+    kept = records.parse_for_tables(raw).where("msg_value is not null")
+    assert kept.where("reject_reason is null").count() == 0
+    whole = records.rejected_records(records.parse_records(raw, keep=("msg_value",))).where("msg_value is not null")
+    assert kept.count() == whole.count() > 0

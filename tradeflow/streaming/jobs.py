@@ -56,8 +56,8 @@ class BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.tap_rows:
             records.decode_payload(batch).show(self.tap_rows, truncate=False)
-        parsed = records.parse_records(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                                       keep=("msg_value", "batch_id")).persist()
+        parsed = records.parse_for_tables(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                                          keep=("batch_id",)).persist()
         try:
             outputs = ("quarantine", "ledger") if self.outputs == "ledger" else BATCH_TABLES
             write_batch_results(self.tables, parsed, self.preview, outputs, self.on_error)
