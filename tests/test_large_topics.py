@@ -32,3 +32,16 @@ def test_only_rejected_records_keep_their_payload(spark, small_dir):
     assert kept.where("reject_reason is null").count() == 0
     whole = records.rejected_records(records.parse_records(raw, keep=("msg_value",))).where("msg_value is not null")
     assert kept.count() == whole.count() > 0
+
+
+@pytest.mark.parametrize("job", [stream_jobs.restart_without_checkpoint])
+def test_records_for_several_tables_are_parsed_once(spark, small_dir, monkeypatch, job):
+    persisted, write = [], stream_jobs.write_batch_results
+
+    def watched(store, parsed, *args, **options):
+        persisted.append(parsed.storageLevel.useMemory)
+        write(store, parsed, *args, **options)
+
+    monkeypatch.setattr(stream_jobs, "write_batch_results", watched)
+    job(spark, small_dir)
+    assert persisted and all(persisted)
