@@ -34,7 +34,7 @@ def test_only_rejected_records_keep_their_payload(spark, small_dir):
     assert kept.count() == whole.count() > 0
 
 
-@pytest.mark.parametrize("job", [stream_jobs.restart_without_checkpoint])
+@pytest.mark.parametrize("job", [stream_jobs.restart_without_checkpoint, stream_jobs.replay_from_earliest])
 def test_records_for_several_tables_are_parsed_once(spark, small_dir, monkeypatch, job):
     persisted, write = [], stream_jobs.write_batch_results
 
@@ -45,3 +45,16 @@ def test_records_for_several_tables_are_parsed_once(spark, small_dir, monkeypatc
     monkeypatch.setattr(stream_jobs, "write_batch_results", watched)
     job(spark, small_dir)
     assert persisted and all(persisted)
+
+
+@pytest.mark.parametrize("job,times", [(timeline_jobs.stored_average_audit, 2), (report_jobs.report_refresh, 1)])
+def test_topic_is_not_parsed_for_every_table(spark, small_dir, monkeypatch, job, times):
+    parse, calls = records.parse_payload, []
+
+    def counted(*args, **options):
+        calls.append(1)
+        return parse(*args, **options)
+
+    monkeypatch.setattr(records, "parse_payload", counted)
+    job(spark, small_dir)
+    assert len(calls) == times

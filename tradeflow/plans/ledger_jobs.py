@@ -25,11 +25,16 @@ def pivot_by_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.pivot_average(inputs.the_ledger(spark, data_dir), ["stock"])
 
 
-def _dated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    led = inputs.the_ledger(spark, data_dir).where(F.col("trade_date").isNotNull())
+def dated(trades: DataFrame) -> DataFrame:
+    """The ``trades`` with a date, which is written as text."""
+    led = trades.where(F.col("trade_date").isNotNull())
     return led.withColumn("trade_date", date_text(F.col("trade_date")))
 
 
+def _dated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dated(inputs.the_ledger(spark, data_dir))
+
+
 def avg_by_date_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time mean price per trade date and side."""
     return aggregates.average_by(_dated_ledger(spark, data_dir), ["trade_date", "trade_type"])

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.operators import ledger, per_batch, reports, timeline
+from tradeflow.operators import aggregates, ledger, per_batch, reports, timeline
 from tradeflow.plans import batch_jobs, inputs, ledger_jobs, stream_jobs
 from tradeflow.schema import SIDES
 from tradeflow.session import run_folder
@@ -133,10 +133,12 @@ def stored_average_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(daily.select(F.lit("rollup_stocks"), absent, "trade_date", "trade_type", "avg_price"))
         return parts[0].union(parts[1]).union(parts[2]).union(parts[3]).withColumnRenamed("avg_price", name)
 
-    stored = rows(stream_jobs.running_side_average_stream(spark, data_dir), batch_jobs.batch_pivot_table(spark, data_dir),
-                  batch_jobs.batch_daily_average_table(spark, data_dir), "stored_avg").alias("s")
-    true = rows(ledger_jobs.avg_by_side(spark, data_dir), ledger_jobs.pivot_by_stock(spark, data_dir),
-                ledger_jobs.avg_by_date_side(spark, data_dir), "ledger_avg").alias("l")
+    store = batch_jobs.replay_batches(spark, data_dir, preview=20, outputs=("ledger", "pivot", "daily"))
+    stored = rows(stream_jobs.running_side_average_stream(spark, data_dir), store.pivot.read(spark),
+                  store.daily.read(spark), "stored_avg").alias("s")
+    held = store.read_ledger(spark).checkpoint(eager=True)  # resolved once for its three averages
+    true = rows(aggregates.average_by(held, ["trade_type"]), aggregates.pivot_average(held, ["stock"]),
+                aggregates.average_by(ledger_jobs.dated(held), ["trade_date", "trade_type"]), "ledger_avg").alias("l")
     keys = ["table_name", "stock", "trade_date", "trade_type"]
     same = F.lit(True)
     for key in keys:
