@@ -58,3 +58,6 @@ def test_topic_is_not_parsed_for_every_table(spark, small_dir, monkeypatch, job,
     monkeypatch.setattr(records, "parse_payload", counted)
     job(spark, small_dir)
     assert len(calls) == times
+
+
+
