@@ -61,3 +61,17 @@ def test_topic_is_not_parsed_for_every_table(spark, small_dir, monkeypatch, job,
 
 
 
+
+
+def test_bars_of_a_large_batch_are_merged_block_by_block():
+    # Made-up trades of 7 bars.
+    n = 1000
+    trades = pd.DataFrame({"stock": "S", "bar": [i % 7 * 900 for i in range(n)], "second": range(n), "arrived": range(n),
+                           "msg_partition": 0, "msg_offset": range(n), "cents": [i * 37 % 101 for i in range(n)], "quantity": 1})
+    blocks = list(bars.in_blocks((trades[i:i + 10] for i in range(0, n, 10)), rows=100))
+    assert [len(b) for b in blocks] == [100] * 10
+    pieces = []
+    for block in blocks:
+        pieces = bars.add_block(pieces, block)
+    assert sum(map(len, pieces)) <= 14
+    assert bars.merge(pd.concat(pieces)).equals(bars.merge(bars._as_parts(trades)))

@@ -8,7 +8,7 @@ alone; late trades are counted next to the bar and change nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -23,6 +23,8 @@ BAR, GRACE = 900, 3600
 DISORDER = "1 hour"
 #: Buckets of unfinished bars.  A checkpoint keeps to the number that it was begun with.
 BUCKETS = 64
+#: Trades of a bucket that are held at once; a micro-batch may bring many more.
+BLOCK = 100_000
 
 # Prices in cents.
 STORED = ("stock string, bar long, trades long, volume long, open long, high long, low long, close long, late long, "
@@ -55,17 +57,39 @@ def _as_parts(trades: pd.DataFrame) -> pd.DataFrame:
     return trades[_BAR].assign(trades=1, volume=trades["quantity"].fillna(0).astype("int64"), **cents, **places)
 
 
+def in_blocks(parts: Iterable[pd.DataFrame], rows: int = BLOCK) -> Iterator[pd.DataFrame]:
+    """``parts`` joined into frames of about ``rows`` rows."""
+    block, size = [], 0
+    for part in parts:
+        block.append(part)
+        size += len(part)
+        if size >= rows:
+            yield pd.concat(block, ignore_index=True)
+            block, size = [], 0
+    if block:
+        yield pd.concat(block, ignore_index=True)
+
+
+def add_block(pieces: list[pd.DataFrame], trades: pd.DataFrame) -> list[pd.DataFrame]:
+    """``pieces`` of bars with those of ``trades``, merged whenever the later pieces outgrow the first."""
+    pieces = [*pieces, merge(_as_parts(trades))]
+    return [merge(pd.concat(pieces))] if sum(map(len, pieces[1:])) > len(pieces[0]) else pieces
+
+
 def price_bars(trades: DataFrame, bar: int = BAR, grace: int = GRACE, buckets: int = BUCKETS) -> DataFrame:
     """Changes of the bars of a stream of conformed ``trades``, as ``STORED`` rows for ``read_bars``."""
 
     def run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
         if not state.hasTimedOut:
-            rows = pd.concat(list(parts), ignore_index=True)
-            late = rows[rows["late"]].groupby(_BAR, as_index=False).agg(late=("late", "sum"))
-            yield late.assign(final=False).reindex(columns=_COLUMNS)
-            if not rows["late"].all():
-                new = merge(_as_parts(rows[~rows["late"]]))
+            pieces = []
+            for rows in in_blocks(parts):
+                late = rows[rows["late"]].groupby(_BAR, as_index=False).agg(late=("late", "sum"))
+                yield late.assign(final=False).reindex(columns=_COLUMNS)
+                if not rows["late"].all():
+                    pieces = add_block(pieces, rows[~rows["late"]])
+            if pieces:
+                new = merge(pd.concat(pieces))
                 held = new if held is None else merge(pd.concat([held, new]))
                 changed = held.merge(new[_BAR], on=_BAR)
                 yield changed.assign(late=0, final=False)[_COLUMNS]
