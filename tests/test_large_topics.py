@@ -75,3 +75,6 @@ def test_bars_of_a_large_batch_are_merged_block_by_block():
         pieces = bars.add_block(pieces, block)
     assert sum(map(len, pieces)) <= 14
     assert bars.merge(pd.concat(pieces)).equals(bars.merge(bars._as_parts(trades)))
+
+
+

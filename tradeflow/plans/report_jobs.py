@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import reports
-from tradeflow.plans import batch_jobs, inputs
+from tradeflow.plans import batch_jobs
 from tradeflow.plans.batch_jobs import RANK_TABLE_COLUMNS
 from tradeflow.session import run_folder
 from tradeflow.streaming.jobs import running_means
@@ -37,11 +37,11 @@ def side_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every dashboard dataset in one run; return ``(dataset, rows)`` per dataset.
 
-    The stored tables are built once and the ledger is persisted once; each dataset
-    is written as Parquet under a fresh report folder.
+    The stored tables, the ledger among them, are built once from one reading of the topic, and
+    the ledger is persisted; each dataset is written as Parquet under a fresh report folder.
     """
-    store = batch_jobs.replay_batches(spark, data_dir, outputs=("pivot", "ranked", "overall", "side_average"))
-    ledger = inputs.the_ledger(spark, data_dir).persist()
+    store = batch_jobs.replay_batches(spark, data_dir, outputs=("ledger", "pivot", "ranked", "overall", "side_average"))
+    ledger = store.read_ledger(spark).persist()
     pivot = store.pivot.read(spark, ["stock", "avg_price_buy", "avg_price_sell"])
     ranked = store.ranked.read(spark, RANK_TABLE_COLUMNS)
     overall = store.overall.read(spark, ["trade_type", "trade_date", "avg_price_overall"])
