@@ -78,3 +78,15 @@ def test_bars_of_a_large_batch_are_merged_block_by_block():
 
 
 
+
+
+def test_restart_persists_no_payloads_of_valid_records(spark, small_dir, monkeypatch):
+    held, write = [], stream_jobs.write_batch_results
+
+    def watched(store, parsed, *args, **options):
+        held.append(parsed.where("reject_reason is null and msg_value is not null").count())
+        write(store, parsed, *args, **options)
+
+    monkeypatch.setattr(stream_jobs, "write_batch_results", watched)
+    stream_jobs.resume_tables(spark, small_dir)
+    assert held == [0, 0]
