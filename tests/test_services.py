@@ -8,6 +8,7 @@ import json
 import pytest
 
 from tradeflow import submit
+from tradeflow.plans import service_jobs
 from tradeflow.sources import tables
 from tradeflow.sources.topic import export_stream
 from tradeflow.streaming import feed, jobs
@@ -31,6 +32,21 @@ def test_the_job_resubmitted_changes_nothing(spark, small_dir, tmp_path, capfd):
     assert _rows(submit.table_rows(spark, submit.run(spark, args))) == first
 
 
+def test_submitted_records_leave_their_payload_behind_unless_rejected(spark, small_dir, monkeypatch):
+    held, write = [], service_jobs.write_batch_results
+
+    def watched(store, parsed, *args, **options):
+        held.append((parsed.where("reject_reason is null and msg_value is not null").count(),
+                     parsed.where("reject_reason is not null and msg_value is not null").count()))
+        write(store, parsed, *args, **options)
+        rejected = store.quarantine.read(spark).where("msg_value is not null").count()
+        assert held[0][1] == rejected > 0
+
+    monkeypatch.setattr(service_jobs, "write_batch_results", watched)
+    service_jobs.submit_trade_job(spark, small_dir)
+    assert [valid for valid, _ in held] == [0]
+
+
 def test_a_failing_part_ends_the_job(spark, small_dir, tmp_path):
     tables.trade_messages(spark, small_dir).limit(20).coalesce(1).write.parquet(f"{tmp_path}/topic")
     args = submit.arguments(["equity.trades", "--export", f"{tmp_path}/topic", "--tables", f"{tmp_path}/tables", "--format",

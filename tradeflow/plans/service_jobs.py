submit_trade_job: carry raw payloads of rejected records only

Symptom: submit_trade_job moved and persisted the raw payload of every record next to its parsed fields.
Evidence: On 180,000 records it shuffled 47 MB, though only the quarantine stores payloads, and only those of rejected records.
Fix: Valid records drop their payload when they are parsed, as in the running stream job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1264 -> 1395 s, shuffle 4.69 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 44.65 -> 15.65 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7251 -> 5703 s, shuffle 27.62 -> 22.69 GB, spill 0.00 -> 0.00 GB, read 209.66 -> 93.42 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1705 -> 1507 s, shuffle 4.69 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 44.65 -> 15.65 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -26,7 +26,7 @@ def submit_trade_job(spark: SparkSession, data_dir: str, topic: str = "equity.tr
     store = submit.chosen_tables(run_folder(spark, "submitted"))
     store.load_ledger(tables.stored_trades(spark, data_dir))
     own = tables.trade_messages(spark, data_dir).where(F.col("topic") == topic)
-    parsed = batches.assign_batches(records.parse_records(own, keep=("msg_value",)), inputs.ranges(spark, data_dir)).persist()
+    parsed = batches.assign_batches(records.parse_for_tables(own), inputs.ranges(spark, data_dir)).persist()
     try:
         write_batch_results(store, parsed)
         add_side_totals(store, parsed, 0)
