@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeflow.operators import records
 from tradeflow.schema import LEDGER
@@ -69,3 +70,23 @@ def test_last_trade_of_a_day_carries_the_batch_mean(spark, stored):
                for r in stored.overall.read(spark).collect()}
     assert overall == {("buy", "2024-01-02"): (3, 156.666667), ("sell", "2024-01-02"): (2, 127.5),
                        ("sell", "2024-01-03"): (6, 156.666667)}
+
+
+def test_a_batch_stores_the_last_trade_of_each_side_and_date(spark, stored):
+    kept = stored.overall.versions(spark).select("batch_id", "trade_type", F.col("trade_date").cast("string"), "trade_id")
+    assert sorted((*row[:3], _trade(row)) for row in kept.collect()) == [
+        (0, "buy", "2024-01-02", 4), (0, "sell", "2024-01-02", 2), (1, "buy", "2024-01-02", 3), (1, "sell", "2024-01-03", 6)]
+
+
+def test_nulls_of_the_last_trade_are_kept(spark, tmp_path):
+    # Made-up trades: the last of the day has no price and no time, and comes twice.
+    trade = {"stock": "AAPL", "trade_id": "00000000-0000-4000-8000-000000000001", "price": 10.0, "quantity": 1,
+             "trade_type": "buy", "trade_date": "2024-01-02", "trade_time": "09:30:00"}
+    last = trade | {"price": None, "trade_time": None}
+    rows = [(0, k, dt.datetime(2024, 1, 4, 0, 0, k), bytearray(json.dumps(value).encode()), 0)
+            for k, value in ((0, trade), (1, last), (1, last))]
+    raw = spark.createDataFrame(rows, "msg_partition int, msg_offset long, broker_ts timestamp, msg_value binary, batch_id long")
+    store = TradeTables(str(tmp_path))
+    write_batch_results(store, records.parse_records(raw, keep=("batch_id",)), outputs=("overall",))
+    assert [tuple(r) for r in store.overall.read(spark, ["price", "quantity", "trade_time", "avg_price_overall"]).select(
+        "price", "quantity", "trade_time", "avg_price_overall").collect()] == [(None, 1, None, 10.0)]

submit_trade_job: store one row per batch, side and date in the overall table

Symptom: submit_trade_job wrote a row for every trade to the table of overall averages, and every read of the table had to go through all of them.
Evidence: The table is keyed by side and date, so the trades of a batch replace each other: of 177,430 rows written from 180,000 records, 2,933 could ever be seen. The query read 998,991 rows.
Fix: The mean is still attached to every trade; of each batch, the last trade per side and date is then stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1264 -> 1395 s, shuffle 4.69 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 44.65 -> 15.65 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7251 -> 5703 s, shuffle 27.62 -> 22.69 GB, spill 0.00 -> 0.00 GB, read 209.66 -> 93.42 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1705 -> 1507 s, shuffle 4.69 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 44.65 -> 15.65 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -92,10 +92,12 @@ def write_batch_results(tables: TradeTables, parsed: DataFrame, preview: int = 0
             F.col("price").cast("double").alias("price"), "quantity", "trade_date", "trade_time"))
 
     def overall() -> None:
-        tables.overall.write_batches(per_batch.with_batch_average(conformed).select(
+        rows = per_batch.with_batch_average(conformed).select(
             "batch_id", "trade_type", "trade_date", "stock", "trade_id",
             F.col("price").cast("double").alias("price"), "quantity", "trade_time",
-            "avg_price_overall", *ARRIVAL_ORDER))
+            "avg_price_overall", *ARRIVAL_ORDER)
+        # A batch's trades of one side and date replace each other, so only the last of them is stored.
+        tables.overall.write_batches(ledger_ops.latest_by_key(rows, ["batch_id", *tables.overall.key], ARRIVAL_ORDER))
 
     writers = {"quarantine": quarantine, "ledger": ledger, "pivot": pivot, "daily": daily,
                "ranked": ranked, "overall": overall}
