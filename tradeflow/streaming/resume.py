@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from tradeflow.operators import batches
 
 
-#: Offsets of a topic partition that are counted together.
-OFFSET_BLOCK = 100_000
-
-
 def resume_plan(offset_log: DataFrame, records: DataFrame) -> DataFrame:
     """Per partition: ``resume_offset``, ``redo_batch_id``, ``redo_records``, ``pending_records``."""
     committed = F.col("committed")
@@ -34,21 +30,15 @@ def resume_plan(offset_log: DataFrame, records: DataFrame) -> DataFrame:
         F.coalesce("_done_end", F.lit(0).cast("long")).alias("resume_offset"),
         "redo_batch_id",
         F.coalesce("_redo_end", F.coalesce("_done_end", F.lit(0).cast("long"))).alias("_redo_end"))
-    # Offsets are dense from 0, but the records present are what counts as pending: they
-    # are grouped by blocks of offsets first, so no partition's records meet in one task.
-    block = F.floor(F.col("msg_offset") / OFFSET_BLOCK)
-    blocks = records.groupBy("msg_partition", block.alias("_block")).agg(F.count(F.lit(1)).alias("_n"))
-    cut = F.floor(F.col("_redo_end") / OFFSET_BLOCK)
-    ends = plan.select("msg_partition", cut.alias("_block"), "_redo_end")
-    edge = (records.withColumn("_block", block).join(F.broadcast(ends), ["msg_partition", "_block"])
-            .where(F.col("msg_offset") >= F.col("_redo_end"))
-            .groupBy("msg_partition").agg(F.count(F.lit(1)).alias("_edge")))
-    later = (blocks.join(ends.select("msg_partition", F.col("_block").alias("_cut")), "msg_partition")
-             .where(F.col("_block") > F.col("_cut")).groupBy("msg_partition").agg(F.sum("_n").alias("_later")))
-    pending = F.coalesce("_edge", F.lit(0).cast("long")) + F.coalesce("_later", F.lit(0).cast("long"))
-    return (plan.join(edge, "msg_partition", "left").join(later, "msg_partition", "left").select(
+    # Offsets are dense from 0, but the records present are what counts as pending.  They are counted
+    # where they are read, against one row per partition.
+    ends = F.broadcast(plan.select("msg_partition", "_redo_end"))
+    later = (records.join(ends, "msg_partition").where(F.col("msg_offset") >= F.col("_redo_end"))
+             .groupBy("msg_partition").agg(F.count(F.lit(1)).alias("_later")))
+    return plan.join(later, "msg_partition", "left").select(
         "msg_partition", "resume_offset", "redo_batch_id",
-        (F.col("_redo_end") - F.col("resume_offset")).alias("redo_records"), pending.alias("pending_records")))
+        (F.col("_redo_end") - F.col("resume_offset")).alias("redo_records"),
+        F.coalesce("_later", F.lit(0).cast("long")).alias("pending_records"))
 
 
 def kafka_offsets(topic: str, offsets: dict[int, int]) -> str:
@@ -56,16 +46,26 @@ def kafka_offsets(topic: str, offsets: dict[int, int]) -> str:
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
 
 
-def redo_batch(records: DataFrame, offset_log: DataFrame) -> DataFrame:
-    """The uncommitted batch's records, cut by exactly its logged offsets, with ``batch_id``."""
-    ranges = batches.batch_ranges(offset_log, records.select("msg_partition", "msg_offset"))
+def redo_batch(ranges: DataFrame, offset_log: DataFrame) -> DataFrame:
+    """The ranges of the uncommitted batch, which end at exactly its logged offsets."""
     open_ids = offset_log.where(~F.col("committed")).select("batch_id").distinct()
-    return batches.assign_batches(records, ranges.join(open_ids, "batch_id"))
+    return ranges.join(open_ids, "batch_id")
 
 
-def pending_after(records: DataFrame, offset_log: DataFrame) -> DataFrame:
-    """Records at or past the uncommitted batch's end, read after the redo as one batch."""
-    ranges = batches.batch_ranges(offset_log, records.select("msg_partition", "msg_offset"))
+def pending_after(ranges: DataFrame, offset_log: DataFrame) -> DataFrame:
+    """The ranges past the last logged batch, read after the redo as one batch."""
     last = offset_log.agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("_last"))
-    final = ranges.crossJoin(F.broadcast(last)).where(F.col("batch_id") > F.col("_last")).drop("_last")
-    return batches.assign_batches(records, final)
+    return ranges.crossJoin(F.broadcast(last)).where(F.col("batch_id") > F.col("_last")).drop("_last")
+
+
+def read_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records that lie in ``ranges``, with ``batch_id``.
+
+    A restart reads the end of each partition, so the records before it are left out where they
+    are read, and only the others are moved to be matched with their batch.
+    """
+    spans = F.broadcast(ranges.groupBy("msg_partition").agg(
+        F.min("start_offset").alias("_from"), F.max("end_offset").alias("_to")))
+    near = (records.join(spans, "msg_partition")
+            .where((F.col("msg_offset") >= F.col("_from")) & (F.col("msg_offset") < F.col("_to"))))
+    return batches.assign_batches(near.select(*records.columns), ranges)
