@@ -47,7 +47,8 @@ def test_records_for_several_tables_are_parsed_once(spark, small_dir, monkeypatc
     assert persisted and all(persisted)
 
 
-@pytest.mark.parametrize("job,times", [(timeline_jobs.stored_average_audit, 2), (report_jobs.report_refresh, 1)])
+@pytest.mark.parametrize("job,times", [(timeline_jobs.stored_average_audit, 2), (report_jobs.report_refresh, 1),
+                                       (stream_jobs.restart_without_checkpoint, 1)])
 def test_topic_is_not_parsed_for_every_table(spark, small_dir, monkeypatch, job, times):
     parse, calls = records.parse_payload, []
 
